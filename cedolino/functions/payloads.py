@@ -9,7 +9,7 @@ amount field is ignored when reading; the fee field is the fee to use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cedolino.config import FLAT_FEE, PAYLOAD_AMOUNT
@@ -65,8 +65,12 @@ def _is_json_string(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING", F.lit(False))
 
 
-def decode_payload(payload: Column) -> Column:
-    """Split and decode a payload into a struct.
+def _not_b64(c: Column) -> Column:
+    return c.isNotNull() & ~is_b64_url(c)
+
+
+def with_decoded_payload(df: DataFrame, payload: str = "payload", out: str = "d") -> DataFrame:
+    """Add struct column ``out`` with the payload split and decoded.
 
     Fields: ``address``, ``fee``, ``program``, ``signature``, ``sigkey`` and
     ``error``.  ``error`` names the first problem: ``'fields'`` (not exactly
@@ -75,40 +79,56 @@ def decode_payload(payload: Column) -> Column:
     values at ``lsig.l``, ``lsig.sig`` and ``sigkey``), ``'fee'`` (the fourth
     field is not a plain non-negative integer).  When ``error`` is set the
     fee and the decoded bytes are null.
+
+    The work is staged in successive projections so the JSON text is parsed
+    once per row and each stage stays small for code generation.
     """
-    parts = F.split(payload, ",", -1)
-    n = F.size(parts)
-    blob = F.get(parts, 0)
-    address = F.when(n >= 2, F.get(parts, 1))
-    fee_text = F.get(parts, 3)
-
-    blob_ok = is_b64_url(blob)
-    text = F.when(blob_ok, decode_b64_url(blob).cast("string"))
-    v = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    strings_ok = (
-        _is_json_string(v, "$.lsig.l") & _is_json_string(v, "$.lsig.sig") & _is_json_string(v, "$.sigkey")
+    cols = [F.col(c) for c in df.columns]
+    parts = F.split(F.col(payload), ",", -1)
+    s1 = df.select(*cols, parts.alias("_parts")).select(
+        *cols,
+        F.size("_parts").alias("_n"),
+        F.get("_parts", 0).alias("_blob"),
+        F.when(F.size("_parts") >= 2, F.get("_parts", 1)).alias("_address"),
+        F.get("_parts", 3).alias("_fee_text"),
+    )
+    s2 = s1.select(
+        *cols, "_n", "_address", "_fee_text",
+        is_b64_url(F.col("_blob")).alias("_blob_ok"),
+        F.when(is_b64_url(F.col("_blob")), decode_b64_url(F.col("_blob")).cast("string")).alias("_text"),
+    )
+    s3 = s2.select(
+        *cols, "_n", "_address", "_fee_text", "_blob_ok",
+        F.when(F.is_valid_utf8("_text"), F.try_parse_json("_text")).alias("_v"),
     )
-    l_txt = F.try_variant_get(v, "$.lsig.l", "string")
-    sig_txt = F.try_variant_get(v, "$.lsig.sig", "string")
-    key_txt = F.try_variant_get(v, "$.sigkey", "string")
-    inner_bad = (
-        (l_txt.isNotNull() & ~is_b64_url(l_txt))
-        | (sig_txt.isNotNull() & ~is_b64_url(sig_txt))
-        | (key_txt.isNotNull() & ~is_b64_url(key_txt))
+    v = F.col("_v")
+    s4 = s3.select(
+        *cols, "_n", "_address", "_fee_text", "_blob_ok",
+        (_is_json_string(v, "$.lsig.l") & _is_json_string(v, "$.lsig.sig") & _is_json_string(v, "$.sigkey")).alias(
+            "_strings_ok"
+        ),
+        F.try_variant_get(v, "$.lsig.l", "string").alias("_l"),
+        F.try_variant_get(v, "$.lsig.sig", "string").alias("_sig"),
+        F.try_variant_get(v, "$.sigkey", "string").alias("_key"),
     )
-    fee = F.when(fee_text.rlike(_PLAIN_INT), fee_text.try_cast("bigint"))
+    fee = F.when(F.col("_fee_text").rlike(_PLAIN_INT), F.col("_fee_text").try_cast("bigint"))
+    inner_bad = _not_b64(F.col("_l")) | _not_b64(F.col("_sig")) | _not_b64(F.col("_key"))
     error = (
-        F.when(n != 4, F.lit("fields"))
-        .when(~F.coalesce(blob_ok, F.lit(False)) | inner_bad, F.lit("base64"))
-        .when(~strings_ok, F.lit("json"))
+        F.when(F.col("_n") != 4, F.lit("fields"))
+        .when(~F.coalesce(F.col("_blob_ok"), F.lit(False)) | inner_bad, F.lit("base64"))
+        .when(~F.col("_strings_ok"), F.lit("json"))
         .when(fee.isNull(), F.lit("fee"))
     )
-    ok = error.isNull()
-    return F.struct(
-        address.alias("address"),
-        F.when(ok, fee).alias("fee"),
-        F.when(ok, decode_b64_url(l_txt)).alias("program"),
-        F.when(ok, decode_b64_url(sig_txt)).alias("signature"),
-        F.when(ok, decode_b64_url(key_txt)).alias("sigkey"),
-        error.alias("error"),
+    s5 = s4.select(*cols, "_address", "_l", "_sig", "_key", fee.alias("_fee"), error.alias("_error"))
+    ok = F.col("_error").isNull()
+    return s5.select(
+        *cols,
+        F.struct(
+            F.col("_address").alias("address"),
+            F.when(ok, F.col("_fee")).alias("fee"),
+            F.when(ok, decode_b64_url(F.col("_l"))).alias("program"),
+            F.when(ok, decode_b64_url(F.col("_sig"))).alias("signature"),
+            F.when(ok, decode_b64_url(F.col("_key"))).alias("sigkey"),
+            F.col("_error").alias("error"),
+        ).alias(out),
     )
