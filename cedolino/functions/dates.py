@@ -54,7 +54,7 @@ def ctime_text(seconds: Column) -> Column:
 
 def month_day_year(text: Column) -> Column:
     """``'M/D/YY'`` text to a date in 2000-2099; null when unreadable."""
-    return F.try_to_date(text, F.lit("M/d/yy"))
+    return F.try_to_date(text, "M/d/yy")
 
 
 def whole_seconds_between(later: Column, earlier_seconds: Column) -> Column:

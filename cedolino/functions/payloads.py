@@ -107,9 +107,9 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", out: str = "d"
         (_is_json_string(v, "$.lsig.l") & _is_json_string(v, "$.lsig.sig") & _is_json_string(v, "$.sigkey")).alias(
             "_strings_ok"
         ),
-        F.try_variant_get(v, "$.lsig.l", "string").alias("_l"),
-        F.try_variant_get(v, "$.lsig.sig", "string").alias("_sig"),
-        F.try_variant_get(v, "$.sigkey", "string").alias("_key"),
+        F.when(_is_json_string(v, "$.lsig.l"), F.try_variant_get(v, "$.lsig.l", "string")).alias("_l"),
+        F.when(_is_json_string(v, "$.lsig.sig"), F.try_variant_get(v, "$.lsig.sig", "string")).alias("_sig"),
+        F.when(_is_json_string(v, "$.sigkey"), F.try_variant_get(v, "$.sigkey", "string")).alias("_key"),
     )
     fee = F.when(F.col("_fee_text").rlike(_PLAIN_INT), F.col("_fee_text").try_cast("bigint"))
     inner_bad = _not_b64(F.col("_l")) | _not_b64(F.col("_sig")) | _not_b64(F.col("_key"))
