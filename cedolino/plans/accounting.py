@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cedolino import config
 from cedolino.functions.dates import epoch_day, whole_seconds_between
@@ -148,7 +149,7 @@ def write_resume_run(owed: DataFrame, path: str, batch_id: str) -> None:
     """
     ordered = owed.orderBy("student_id")
     numbered = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
-    schema = ordered.schema.add("seq", "long")
+    schema = T.StructType([*ordered.schema.fields, T.StructField("seq", T.LongType())])
     out = owed.sparkSession.createDataFrame(numbered, schema).withColumn("batch_id", F.lit(batch_id))
     out.write.mode("overwrite").parquet(path)
 

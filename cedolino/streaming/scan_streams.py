@@ -161,6 +161,9 @@ APPROVED_SCHEMA = T.StructType(
 )
 
 
+APPROVED_WITH_BUCKET = T.StructType([*APPROVED_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+
+
 def stream_settle(
     spark: SparkSession,
     tables: str,
@@ -197,7 +200,7 @@ def stream_settle(
             )
             .checkpoint()
         )
-        before = read_output(spark, approved_path, APPROVED_SCHEMA.add("bucket", T.IntegerType()))
+        before = read_output(spark, approved_path, APPROVED_WITH_BUCKET)
         senders = set(touched(before.where(F.col("bucket").isin(parts)), "sender_bucket"))
         senders |= set(touched(approved, "sender_bucket"))
         replace_partitions(approved, approved_path, "bucket")
