@@ -190,7 +190,8 @@ def stream_settle(
         if not parts:
             return
         scans = landing.read(parts)
-        v = _verdicts(scans.drop("bucket"), valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
+        requests = scan_ops.payment_requests(scan_ops.with_entries(scan_ops.kept_scans(scans.drop("bucket"))))
+        v = judge(requests, valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
         approved = (
             v.join(scans.select("scan_id", "bucket").distinct(), "scan_id")
             .select(
