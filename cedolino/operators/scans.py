@@ -44,6 +44,9 @@ def kept_scans(scans: DataFrame) -> DataFrame:
 def with_entries(scans: DataFrame) -> DataFrame:
     """Add the decoded payload ``d`` and checked operator entries.
 
+    Apply this before ``kept_scans``: filters on the decoded columns then
+    stay above the repeat window, so the decoding runs once per row.
+
     ``micro`` is the typed amount in micro-units, ``class_clean`` the trimmed
     class name and ``entry_reason`` is ``amount`` (missing, unreadable, zero
     or negative) before ``class_name`` (null or empty), else null.

@@ -50,7 +50,7 @@ def decode_payloads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _requests(t: Tables) -> DataFrame:
-    return scan_ops.payment_requests(scan_ops.with_entries(scan_ops.kept_scans(t.scans)))
+    return scan_ops.payment_requests(scan_ops.kept_scans(scan_ops.with_entries(t.scans)))
 
 
 def build_payments(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +61,7 @@ def build_payments(spark: SparkSession, tables: str) -> DataFrame:
 def refused_scans(spark: SparkSession, tables: str) -> DataFrame:
     """Kept scans refused before a payment is built, with the refusing stage."""
     t = Tables(spark, tables)
-    return scan_ops.refused_scans(scan_ops.with_entries(scan_ops.kept_scans(t.scans)))
+    return scan_ops.refused_scans(scan_ops.kept_scans(scan_ops.with_entries(t.scans)))
 
 
 def scan_policies(spark: SparkSession, tables: str) -> DataFrame:

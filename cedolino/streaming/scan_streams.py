@@ -103,7 +103,7 @@ def stream_drop_repeats(
 
 def _verdicts(scans: DataFrame, policies: DataFrame) -> DataFrame:
     """Verdict of every kept scan: decode error, entry error, or the policy verdict."""
-    entries = scan_ops.with_entries(scan_ops.kept_scans(scans))
+    entries = scan_ops.kept_scans(scan_ops.with_entries(scans))
     requests = scan_ops.payment_requests(entries)
     judged = judge(requests, policies).select("scan_id", "sender", "receiver", "amount", "fee", "scanned_at", "verdict")
     refused = entries.where(F.col("d.error").isNotNull() | F.col("entry_reason").isNotNull()).select(
@@ -190,7 +190,7 @@ def stream_settle(
         if not parts:
             return
         scans = landing.read(parts)
-        requests = scan_ops.payment_requests(scan_ops.with_entries(scan_ops.kept_scans(scans.drop("bucket"))))
+        requests = scan_ops.payment_requests(scan_ops.kept_scans(scan_ops.with_entries(scans.drop("bucket"))))
         v = judge(requests, valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
         approved = (
             v.join(scans.select("scan_id", "bucket").distinct(), "scan_id")
