@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cedolino import config
 from cedolino.functions.dates import epoch_day, whole_seconds_between
@@ -13,6 +12,7 @@ from cedolino.operators import issuing as issuing_ops
 from cedolino.operators.balances import balances, running
 from cedolino.operators.confirm import confirmation
 from cedolino.operators.ledger import in_period, payments
+from cedolino.operators.numbering import number_rows
 from cedolino.operators.parties import council, current_addresses, merchant_addresses
 from cedolino.operators.policy import judge
 from cedolino.operators.settle import settle
@@ -143,15 +143,10 @@ def resume_funding(spark: SparkSession, tables: str, school_year: int = config.S
 def write_resume_run(owed: DataFrame, path: str, batch_id: str) -> None:
     """Write owed instructions as a new funding run, numbered 1.. in student order.
 
-    Numbering is distributed: rows are range-sorted, each partition is
-    counted, and a partition's numbers start after the counts before it.
     Rerunning after the transfers land lists none of them again.
     """
-    ordered = owed.orderBy("student_id")
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + 1))
-    schema = T.StructType([*ordered.schema.fields, T.StructField("seq", T.LongType())])
-    out = owed.sparkSession.createDataFrame(numbered, schema).withColumn("batch_id", F.lit(batch_id))
-    out.write.mode("overwrite").parquet(path)
+    run = number_rows(owed, ["student_id"], "seq").withColumn("batch_id", F.lit(batch_id))
+    run.write.mode("overwrite").parquet(path)
 
 
 def remaining_entitlement(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:

@@ -6,7 +6,7 @@ WITH tx AS (
 ),
 shops AS (SELECT DISTINCT address FROM merchants WHERE address IS NOT NULL),
 cur AS (SELECT DISTINCT arg_max(address, line_no) AS address FROM student_accounts GROUP BY student_id)
-SELECT payment.receiver AS merchant, count(*) AS payments, CAST(sum(payment.amount) AS BIGINT) AS total,
+SELECT payment.receiver AS merchant, count(*) AS payments, CAST(coalesce(sum(payment.amount), 0) AS BIGINT) AS total,
        count(DISTINCT sender) AS students
 FROM tx
 WHERE tx_type = 'pay' AND round_time >= 1788220800 AND round_time < 1814400000
