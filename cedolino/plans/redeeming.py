@@ -173,13 +173,13 @@ def payload_roundtrip_audit(spark: SparkSession, tables: str) -> DataFrame:
         F.col("scans").isNull().alias("no_variant"),
         issued["address"].isNull().alias("no_issue"),
     )
-    differing = F.array_compact(
+    differing = F.array_sort(F.array_compact(
         F.array(
             F.when(F.col("program") != F.col("i_program"), F.lit("program")),
             F.when(F.col("signature") != F.col("i_signature"), F.lit("signature")),
             F.when(F.col("sigkey") != F.col("i_sigkey"), F.lit("sigkey")),
         )
-    )
+    ))
     state = (
         F.when(F.col("no_variant"), F.lit("not_scanned"))
         .when(F.col("no_issue"), F.lit("not_issued"))
