@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cedolino.functions.money import to_micro
 from cedolino.functions.payloads import with_decoded_payload
 from cedolino.functions.text import strip
+from cedolino.operators.ordered import with_previous
 
 NOTE_PREFIX = "Class Name: "
 
@@ -17,28 +18,29 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return scans.dropDuplicates(["scan_id"])
 
 
-def mark_repeats(scans: DataFrame) -> DataFrame:
+# Sessions are cut into blocks of this many seconds of scan time, so one
+# very busy session is spread over many tasks.
+REPEAT_BLOCK_SECONDS = 600
+
+
+def mark_repeats(scans: DataFrame, block_seconds: int = REPEAT_BLOCK_SECONDS) -> DataFrame:
     """Add ``repeat``: the previous scan of the session had a byte-equal payload.
 
-    Copies are removed in the same window pass: within a session ordered by
-    ``scanned_at`` then ``scan_id`` the copies of a scan are adjacent, so a
-    row whose predecessor has the same ``scan_id`` is a copy and is dropped.
-    One shuffle on ``session_id`` does both.
+    Within a session ordered by ``scanned_at`` then ``scan_id`` the copies of
+    a redelivered scan are adjacent, so a row whose predecessor has the same
+    ``scan_id`` is a copy and is dropped; comparing with a copy is the same as
+    comparing with its original.
     """
-    w = Window.partitionBy("session_id").orderBy("scanned_at", "scan_id")
-    prev = scans.select(
-        "*",
-        F.lag("scan_id").over(w).alias("_prev_id"),
-        F.lag("payload").over(w).alias("_prev_payload"),
-    )
-    first_copy = ~F.coalesce(F.col("_prev_id") == F.col("scan_id"), F.lit(False))
+    block = F.floor(F.unix_seconds("scanned_at") / F.lit(block_seconds))
+    prev = with_previous(scans, ["session_id"], ["scanned_at", "scan_id"], block, ["scan_id", "payload"], "_prev_")
+    first_copy = ~F.coalesce(F.col("_prev_scan_id") == F.col("scan_id"), F.lit(False))
     repeat = F.coalesce(F.col("_prev_payload") == F.col("payload"), F.lit(False))
-    return prev.where(first_copy).withColumn("repeat", repeat).drop("_prev_id", "_prev_payload")
+    return prev.where(first_copy).withColumn("repeat", repeat).drop("_prev_scan_id", "_prev_payload")
 
 
-def kept_scans(scans: DataFrame) -> DataFrame:
+def kept_scans(scans: DataFrame, block_seconds: int = REPEAT_BLOCK_SECONDS) -> DataFrame:
     """Scans that are not a repeat of the previous read in their session."""
-    return mark_repeats(scans).where(~F.col("repeat")).drop("repeat")
+    return mark_repeats(scans, block_seconds).where(~F.col("repeat")).drop("repeat")
 
 
 def with_entries(scans: DataFrame) -> DataFrame:

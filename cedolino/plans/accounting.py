@@ -3,7 +3,7 @@ per-student money flows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cedolino import config
@@ -13,6 +13,7 @@ from cedolino.operators.balances import balances, running
 from cedolino.operators.confirm import confirmation
 from cedolino.operators.ledger import in_period, payments
 from cedolino.operators.numbering import number_rows
+from cedolino.operators.ordered import with_previous
 from cedolino.operators.parties import council, current_addresses, merchant_addresses
 from cedolino.operators.policy import judge
 from cedolino.operators.settle import settle
@@ -201,18 +202,16 @@ def suspected_double_payments(
     """Voucher payments repeating the previous one (same student, shop, amount) within ten minutes."""
     t = Tables(spark, tables)
     v = voucher_payments(t, ("round_time", "sender", "receiver", "amount"))
-    w = Window.partitionBy("sender", "receiver").orderBy("round_time", "txn_id")
-    prev = v.select(
-        "*",
-        F.lag("txn_id").over(w).alias("previous_txn_id"),
-        F.lag("amount").over(w).alias("prev_amount"),
-        F.lag("round_time").over(w).alias("prev_time"),
-    )
-    gap = F.col("round_time") - F.col("prev_time")
+    # Each student-shop pair is cut into daily blocks so a busy pair spreads over tasks.
+    block = F.floor(F.col("round_time") / F.lit(86_400))
+    prev = with_previous(v, ["sender", "receiver"], ["round_time", "txn_id"], block, ["txn_id", "amount", "round_time"])
+    gap = F.col("round_time") - F.col("prev_round_time")
     flagged = prev.where(
-        F.col("previous_txn_id").isNotNull() & (F.col("amount") == F.col("prev_amount")) & (gap <= window_seconds)
+        F.col("prev_txn_id").isNotNull() & (F.col("amount") == F.col("prev_amount")) & (gap <= window_seconds)
+    )
+    return flagged.select(
+        "txn_id", F.col("prev_txn_id").alias("previous_txn_id"), "sender", "receiver", "amount", gap.alias("gap_seconds")
     )
-    return flagged.select("txn_id", "previous_txn_id", "sender", "receiver", "amount", gap.alias("gap_seconds"))
 
 
 def landing_delay_report(spark: SparkSession, tables: str, late_after: int = config.LATE_LANDING) -> DataFrame:
