@@ -151,15 +151,18 @@ def payload_roundtrip_audit(spark: SparkSession, tables: str) -> DataFrame:
         F.col("sigkey").alias("i_sigkey"),
     )
     d = with_decoded_payload(scan_ops.distinct_scans(t.scans).select("scan_id", "payload"))
+    # Undecodable scans fall into one all-null group that is dropped after the
+    # aggregate; a filter before it would be pushed below the decoding.
+    ok = F.col("d.error").isNull()
     variants = (
-        d.where(F.col("d.error").isNull())
-        .groupBy(
-            F.col("d.address").alias("address"),
-            F.col("d.program").alias("program"),
-            F.col("d.signature").alias("signature"),
-            F.col("d.sigkey").alias("sigkey"),
+        d.groupBy(
+            F.when(ok, F.col("d.address")).alias("address"),
+            F.when(ok, F.col("d.program")).alias("program"),
+            F.when(ok, F.col("d.signature")).alias("signature"),
+            F.when(ok, F.col("d.sigkey")).alias("sigkey"),
         )
-        .agg(F.count_distinct("scan_id").alias("scans"))
+        .agg(F.count_distinct(F.when(ok, F.col("scan_id"))).alias("scans"))
+        .where(F.col("scans") > 0)
     )
     j = variants.join(issued, variants["address"] == issued["address"], "full_outer").select(
         F.coalesce(variants["address"], issued["address"]).alias("address"),
