@@ -51,15 +51,14 @@ def flatten(ledger: DataFrame) -> DataFrame:
 def dedup(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Remove copies of flattened ledger rows: one row per ``txn_id``.
 
-    The earliest-landed copy is kept (copies agree on every other column).
-    This is the one shuffle on ``txn_id``; partial aggregation runs before it.
+    Copies agree on every column but ``landed_at``, so grouping by the kept
+    columns and taking the earliest ``landed_at`` keeps the earliest copy.
+    The aggregation buffer is a single timestamp, so Spark can hash-aggregate
+    and drop copies map-side before the one shuffle.
     """
-    cols = [c for c in columns if c not in ("txn_id", "landed_at")]
-    first = F.min_by(F.struct(*cols, "landed_at"), "landed_at").alias("t")
-    keep = [F.col(f"t.{c}").alias(c) for c in cols]
-    if "landed_at" in columns:
-        keep.append(F.col("t.landed_at").alias("landed_at"))
-    return flat.groupBy("txn_id").agg(first).select("txn_id", *keep)
+    cols = [c for c in dict.fromkeys(columns) if c not in ("txn_id", "landed_at")]
+    out = flat.groupBy("txn_id", *cols).agg(F.min("landed_at").alias("landed_at"))
+    return out if "landed_at" in columns else out.drop("landed_at")
 
 
 def transactions(ledger: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
