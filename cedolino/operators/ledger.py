@@ -53,11 +53,12 @@ def dedup(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Copies agree on every column but ``landed_at``, so grouping by the kept
     columns and taking the earliest ``landed_at`` keeps the earliest copy.
-    The aggregation buffer is a single timestamp, so Spark can hash-aggregate
-    and drop copies map-side before the one shuffle.
+    The aggregation buffer is a single timestamp, so Spark hash-aggregates.
     """
     cols = [c for c in dict.fromkeys(columns) if c not in ("txn_id", "landed_at")]
-    out = flat.groupBy("txn_id", *cols).agg(F.min("landed_at").alias("landed_at"))
+    # Shuffling on txn_id alone leaves the output clustered by transaction,
+    # which later per-(address, transaction) groupings reuse without a shuffle.
+    out = flat.repartition("txn_id").groupBy("txn_id", *cols).agg(F.min("landed_at").alias("landed_at"))
     return out if "landed_at" in columns else out.drop("landed_at")
 
 
