@@ -302,3 +302,17 @@ def test_balances_sum_to_minus_the_fees(spark, sf001):
     ledger = Tables(spark, sf001).ledger.dropDuplicates(["txn_id"]).where("sender is not null")
     fees = ledger.agg(F.sum("fee")).first()[0]
     assert bal == -fees
+
+
+def test_corrections_append_is_idempotent(spark, scratch):
+    late = LANDED + dt.timedelta(days=10)
+    rows = REPORT_LEDGER + [_ledger_row("T10", 1651752600, "pay", "STU_C", "SHOP0", 11, landed=late)]
+    folder = _report_tables(spark, f"{scratch}/t", rows)
+    full = reports.voucher_register(spark, folder, **PERIOD)
+    reg_path = f"{scratch}/register"
+    reports.append_corrections(spark, reg_path, full.where("txn_id <> 'T10'"), "initial")
+    corrections = reports.register_corrections(spark, folder, cutoff="2022-05-08 00:00:00", **PERIOD)
+    once = sorted(reports.append_corrections(spark, reg_path, corrections, "c1").collect())
+    rerun = sorted(reports.append_corrections(spark, reg_path, corrections, "c1").collect())
+    later = sorted(reports.append_corrections(spark, reg_path, corrections, "c2").collect())
+    assert once == rerun == later == sorted(full.collect())
