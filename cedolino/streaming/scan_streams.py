@@ -71,9 +71,12 @@ def _scan_landing(spark: SparkSession, base: str) -> Landing:
 
 
 def _land_scans(landing: Landing, batch: DataFrame, batch_id: int, buckets: int) -> list:
-    rows = batch.withColumn("bucket", key_bucket(F.col("session_id"), buckets))
-    landing.write(rows, batch_id)
-    return touched(rows, "bucket")
+    rows = batch.withColumn("bucket", key_bucket(F.col("session_id"), buckets)).persist()
+    try:
+        landing.write(rows, batch_id)
+        return touched(rows, "bucket")
+    finally:
+        rows.unpersist()
 
 
 def stream_drop_repeats(
@@ -139,9 +142,12 @@ def stream_authorize(
             v = _verdicts(scans.drop("bucket"), valid_policies(t.policy_files)).join(
                 scans.select("scan_id", "bucket").distinct(), "scan_id"
             )
-            v = v.select(*VERDICT_SCHEMA.fieldNames(), "bucket").checkpoint()
-            replace_partitions(v.where(F.col("verdict") == "ok"), f"{base}/accepted", "bucket")
-            replace_partitions(v.where(F.col("verdict") != "ok"), f"{base}/refused", "bucket")
+            v = v.select(*VERDICT_SCHEMA.fieldNames(), "bucket").persist()
+            try:
+                replace_partitions(v.where(F.col("verdict") == "ok"), f"{base}/accepted", "bucket")
+                replace_partitions(v.where(F.col("verdict") != "ok"), f"{base}/refused", "bucket")
+            finally:
+                v.unpersist()
 
     run(read_stream(spark, tables, "scans", max_files_per_trigger), handle, f"{base}/checkpoint")
     return read_output(spark, f"{base}/accepted", VERDICT_SCHEMA).unionByName(
@@ -199,12 +205,15 @@ def stream_settle(
                 key_bucket(F.col("sender"), buckets).alias("sender_bucket"),
                 "bucket",
             )
-            .checkpoint()
+            .persist()
         )
-        before = read_output(spark, approved_path, APPROVED_WITH_BUCKET)
-        senders = set(touched(before.where(F.col("bucket").isin(parts)), "sender_bucket"))
-        senders |= set(touched(approved, "sender_bucket"))
-        replace_partitions(approved, approved_path, "bucket")
+        try:
+            before = read_output(spark, approved_path, APPROVED_WITH_BUCKET)
+            senders = set(touched(before.where(F.col("bucket").isin(parts)), "sender_bucket"))
+            senders |= set(touched(approved, "sender_bucket"))
+            replace_partitions(approved, approved_path, "bucket")
+        finally:
+            approved.unpersist()
         if senders:
             current = read_output(spark, approved_path, APPROVED_SCHEMA).where(
                 F.col("sender_bucket").isin(sorted(senders))
@@ -252,10 +261,13 @@ def stream_confirmations(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", key_bucket(F.col("txn_id"), buckets)).checkpoint()
-        subs_landing.write(rows.where(F.col("feed") == "s").select("s.*", "bucket"), batch_id)
-        rounds_landing.write(rows.where(F.col("feed") == "l").select("txn_id", "round", "bucket"), batch_id)
-        parts = touched(rows, "bucket")
+        rows = batch.withColumn("bucket", key_bucket(F.col("txn_id"), buckets)).persist()
+        try:
+            subs_landing.write(rows.where(F.col("feed") == "s").select("s.*", "bucket"), batch_id)
+            rounds_landing.write(rows.where(F.col("feed") == "l").select("txn_id", "round", "bucket"), batch_id)
+            parts = touched(rows, "bucket")
+        finally:
+            rows.unpersist()
         if parts:
             status = confirmation(subs_landing.read(parts).drop("bucket"), rounds_landing.read(parts))
             replace_partitions(
