@@ -67,8 +67,12 @@ def test_month_day_year(spark):
     assert got == ["2022-05-02", "2099-12-31", None]
 
 
+def _b64(b: bytes) -> str:
+    return base64.urlsafe_b64encode(b).decode()
+
+
 def _python_payload(address: str, program: bytes, sig: bytes, key: bytes) -> str:
-    enc = lambda b: base64.urlsafe_b64encode(b).decode()
+    enc = _b64
     doc = {"lsig": {"l": enc(program), "sig": enc(sig)}, "sigkey": enc(key)}
     return enc(json.dumps(doc).encode()) + "," + address + ",1000000,1000"
 
@@ -99,9 +103,13 @@ def test_payload_encoding_matches_python_and_decodes_back(spark, items):
 
 
 def test_payload_errors_do_not_stop_the_job(spark):
+    # Payloads made up for the test, most of them deliberately corrupted.
     good = _python_payload("ADDR", b"\x01" * 80, b"\x02" * 64, b"\x03" * 32)
     blob = good.split(",")[0]
-    enc = lambda s: base64.urlsafe_b64encode(s.encode()).decode()
+
+    def enc(text: str) -> str:
+        return _b64(text.encode())
+
     cases = {
         "two,fields": "fields",
         blob + ",A,1,2,3": "fields",
@@ -136,6 +144,7 @@ def test_rendered_policy_reads_back(spark, receivers, cap, crlf):
 
 
 def test_parse_policy_handles_truncation_and_padding(spark):
+    # Policy texts made up for the test, one padded and two truncated.
     bodies = [
         "txn Sender\n  addr AAA  \ntxn Receiver\naddr R1\n==\ntxn Receiver\naddr R2\ntxn Amount\nint 5 \ntxn Fee\nint 10000\n",
         "txn Sender\naddr AAA\ntxn Receiver\naddr R1\ntxn Amo",
@@ -147,6 +156,7 @@ def test_parse_policy_handles_truncation_and_padding(spark):
 
 
 def test_classify_rejection(spark):
+    # Rejection texts made up for the test.
     errors = [
         "rejected by logic err=assertion failed pc=64. invalid : receiver not allowed",
         "overspend (account X, data {balance:{raw:10}}, tried to spend {11341000})",

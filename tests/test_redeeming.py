@@ -20,7 +20,10 @@ def test_decode_payloads_matches_python(spark, sf001):
     scans = _distinct_scans(spark, sf001)
     got = {r.scan_id: (r.address, r.fee, r.program, r.signature, r.sigkey, r.error) for r in redeeming.decode_payloads(spark, sf001).collect()}
     want = {sid: brute.decode(r.payload) for sid, r in scans.items()}
-    norm = lambda t: tuple(bytes(x) if isinstance(x, (bytes, bytearray)) else x for x in t)
+
+    def norm(t):
+        return tuple(bytes(x) if isinstance(x, (bytes, bytearray)) else x for x in t)
+
     assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in want.items()}
     assert {v[5] for v in want.values()} >= {None, "fields", "base64"}
 
@@ -49,7 +52,9 @@ def test_issue_vouchers_matches_python(spark, sf001):
         if any(p is None for p in parts):
             want[addr] = (None, "bad_signature")
             continue
-        enc = lambda b: base64.urlsafe_b64encode(b).decode()
+        def enc(b: bytes) -> str:
+            return base64.urlsafe_b64encode(b).decode()
+
         doc = json.dumps({"lsig": {"l": enc(parts[0]), "sig": enc(parts[1])}, "sigkey": enc(parts[2])})
         want[addr] = (enc(doc.encode()) + "," + addr + ",1000000,1000", "ok")
     got = {r.address: (r.payload, r.status) for r in issuing.issue_vouchers(spark, sf001).collect()}
