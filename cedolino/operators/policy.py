@@ -29,7 +29,7 @@ def verdict(policy_found, tx_type, sender, policy_address, receiver, receivers,
     )
 
 
-def judge(requests: DataFrame, policies: DataFrame, key: str = "sender") -> DataFrame:
+def apply_policy(requests: DataFrame, policies: DataFrame, key: str = "sender") -> DataFrame:
     """Attach each request's policy (matched on ``key`` = the voucher's address) and its verdict."""
     p = policies.select(
         F.col("address").alias("_p_address"),

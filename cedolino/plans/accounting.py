@@ -15,7 +15,7 @@ from cedolino.operators.ledger import payments
 from cedolino.operators.numbering import number_rows
 from cedolino.operators.ordered import with_previous
 from cedolino.operators.parties import council, current_addresses, merchant_addresses
-from cedolino.operators.policy import judge
+from cedolino.operators.policy import apply_policy
 from cedolino.operators.settle import settle
 from cedolino.operators.vouchers import valid_policies
 from cedolino.plans.issuing import student_funding
@@ -75,7 +75,7 @@ def spent_at_merchants(t: Tables, where=None) -> DataFrame:
 def settle_requests(spark: SparkSession, tables: str, reserve: int = config.RESERVE) -> DataFrame:
     """Policy-approved requests settled per voucher in scan order while funds last."""
     t = Tables(spark, tables)
-    approved = judge(_requests(t), valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
+    approved = apply_policy(_requests(t), valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
     opening = received_from_council(t).select(F.col("address").alias("sender"), F.col("funded").alias("opening"))
     return settle(approved.select("scan_id", "sender", "amount", "fee", "scanned_at"), opening, reserve)
 

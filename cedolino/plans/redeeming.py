@@ -14,7 +14,7 @@ from cedolino.functions.payloads import with_decoded_payload
 from cedolino.operators import issuing as issuing_ops
 from cedolino.operators import scans as scan_ops
 from cedolino.operators.parties import merchant_addresses
-from cedolino.operators.policy import judge
+from cedolino.operators.policy import apply_policy
 from cedolino.operators.vouchers import current_signings, decode_signing, policy_parameters, valid_policies
 from cedolino.sources.tables import Tables
 
@@ -72,7 +72,7 @@ def scan_policies(spark: SparkSession, tables: str) -> DataFrame:
 def policy_verdict(spark: SparkSession, tables: str) -> DataFrame:
     """The seven policy clauses applied to every payment request: first failure or ``ok``."""
     t = Tables(spark, tables)
-    judged = judge(_requests(t), valid_policies(t.policy_files))
+    judged = apply_policy(_requests(t), valid_policies(t.policy_files))
     return judged.select("scan_id", "sender", "receiver", "amount", "fee", "verdict")
 
 

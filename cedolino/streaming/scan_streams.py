@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cedolino import config
 from cedolino.operators import scans as scan_ops
 from cedolino.operators.confirm import confirmation
-from cedolino.operators.policy import judge
+from cedolino.operators.policy import apply_policy
 from cedolino.operators.settle import SETTLED_SCHEMA, settle
 from cedolino.operators.vouchers import valid_policies
 from cedolino.plans.accounting import received_from_council
@@ -108,7 +108,7 @@ def _verdicts(scans: DataFrame, policies: DataFrame) -> DataFrame:
     """Verdict of every kept scan: decode error, entry error, or the policy verdict."""
     entries = scan_ops.kept_scans(scan_ops.with_entries(scans))
     requests = scan_ops.payment_requests(entries)
-    judged = judge(requests, policies).select("scan_id", "sender", "receiver", "amount", "fee", "scanned_at", "verdict")
+    judged = apply_policy(requests, policies).select("scan_id", "sender", "receiver", "amount", "fee", "scanned_at", "verdict")
     refused = entries.where(F.col("d.error").isNotNull() | F.col("entry_reason").isNotNull()).select(
         "scan_id",
         F.lit(None).cast("string").alias("sender"),
@@ -197,7 +197,7 @@ def stream_settle(
             return
         scans = landing.read(parts)
         requests = scan_ops.payment_requests(scan_ops.kept_scans(scan_ops.with_entries(scans.drop("bucket"))))
-        v = judge(requests, valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
+        v = apply_policy(requests, valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
         approved = (
             v.join(scans.select("scan_id", "bucket").distinct(), "scan_id")
             .select(

@@ -11,7 +11,7 @@ import glob
 from pyspark.sql import functions as F
 
 from cedolino.operators.confirm import confirmation
-from cedolino.operators.policy import judge
+from cedolino.operators.policy import apply_policy
 from cedolino.operators.scans import kept_scans
 from cedolino.operators.settle import settle
 from cedolino.plans import accounting, issuing, reports
@@ -222,7 +222,7 @@ def _verdict(spark, **change):
         "tx_type string, sender string, receiver string, amount bigint, fee bigint, close_to string, rekey_to string, voucher string",
     )
     pol = spark.createDataFrame(POLICY, "address string, receivers array<string>, cap bigint, fee_limit bigint")
-    return judge(req, pol, key="voucher").first().verdict
+    return apply_policy(req, pol, key="voucher").first().verdict
 
 
 def test_every_policy_clause_passes_and_fails(spark):
