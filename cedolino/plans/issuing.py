@@ -35,59 +35,81 @@ def count_students(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+DIRECTORY_COLUMNS = ("student_id", "address", "line_no", "created_at", "superseded")
+
+
 def student_directory(spark: SparkSession, tables: str) -> DataFrame:
     """Current address per student (last line wins) and how many older addresses it replaced."""
     lines = Tables(spark, tables).student_accounts
-    return directory_from_lines(lines)
+    return directory_from_lines(lines).select(*DIRECTORY_COLUMNS)
 
 
 def directory_from_lines(lines: DataFrame) -> DataFrame:
-    """Build the directory from address lines.
+    """Build the directory from address lines, keeping each student's distinct addresses.
 
     Grouping first by (student, address) keeps each student's group small
     before the per-student step; repeated identical lines change nothing.
+    The ``addresses`` column (a student's distinct addresses, a handful at
+    most) is what makes a later upsert exact.
     """
     per_address = lines.groupBy("student_id", "address").agg(
         F.max_by(F.struct("line_no", "created_at"), "line_no").alias("l")
     )
     return per_address.groupBy("student_id").agg(
         F.max_by(F.struct("address", "l.line_no", "l.created_at"), "l.line_no").alias("c"),
-        (F.count(F.lit(1)) - 1).alias("superseded"),
+        F.array_sort(F.collect_list("address")).alias("addresses"),
     ).select(
         "student_id",
         F.col("c.address").alias("address"),
         F.col("c.line_no").alias("line_no"),
         F.col("c.created_at").alias("created_at"),
-        "superseded",
+        (F.size("addresses") - 1).cast("bigint").alias("superseded"),
+        "addresses",
     )
 
 
 def upsert_directory(directory: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge directory rows by student: the row with the greater ``line_no`` wins.
 
-    ``superseded`` of a replaced row is carried forward and increased by one
-    when the winning address differs from the replaced one.
+    Both sides come from ``directory_from_lines`` (or earlier upserts); their
+    address sets are united, so the result equals building from all lines at
+    once.
     """
-    both = directory.withColumn("_side", F.lit(0)).unionByName(updates.withColumn("_side", F.lit(1)))
+    both = directory.unionByName(updates)
     agg = both.groupBy("student_id").agg(
-        F.max_by(F.struct("address", "line_no", "created_at", "superseded"), "line_no").alias("w"),
-        F.min_by(F.struct("address", "superseded"), "line_no").alias("o"),
-        F.count(F.lit(1)).alias("n"),
+        F.max_by(F.struct("address", "line_no", "created_at"), "line_no").alias("w"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("addresses")))).alias("addresses"),
     )
-    changed = (F.col("n") > 1) & (F.col("w.address") != F.col("o.address"))
-    superseded = F.when(
-        F.col("n") > 1,
-        F.greatest(F.col("w.superseded"), F.col("o.superseded") + F.when(changed, 1).otherwise(0)),
-    ).otherwise(F.col("w.superseded"))
     return agg.select(
         "student_id",
         F.col("w.address").alias("address"),
         F.col("w.line_no").alias("line_no"),
         F.col("w.created_at").alias("created_at"),
-        superseded.cast("bigint").alias("superseded"),
+        (F.size("addresses") - 1).cast("bigint").alias("superseded"),
+        "addresses",
     )
 
 
+def upsert_directory_table(spark: SparkSession, path: str, new_lines: DataFrame, version: int) -> DataFrame:
+    """Upsert new address lines into the directory table stored as ``<path>/version=<n>/``.
+
+    Version ``n`` is built from the latest version below it, so rerunning a
+    version after a stop writes the same rows again.  Returns the directory.
+    """
+    from cedolino.streaming.incremental import is_directory
+
+    updates = directory_from_lines(new_lines)
+    if is_directory(spark, path):
+        stored = spark.read.parquet(path).where(F.col("version") < version)
+        latest = stored.agg(F.max("version")).first()[0]
+        current = stored.where(F.col("version") == latest).drop("version") if latest is not None else None
+    else:
+        current = None
+    merged = updates if current is None else upsert_directory(current.select(*updates.columns), updates)
+    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
+    return spark.read.parquet(f"{path}/version={version}").select(*DIRECTORY_COLUMNS)
+
+
 def write_student_directory(directory: DataFrame, path: str) -> None:
     """Publish the public columns only: student_id and address."""
     write_csv(directory, path, ("student_id", "address"))

@@ -198,17 +198,23 @@ def test_a_missing_tariff_shifts_no_other_student(spark, scratch):
     assert tariffs[(2122, 2)] == (29800000, None, 6)
 
 
-def test_directory_upsert_equals_a_full_rebuild(spark):
+def test_directory_upsert_equals_a_full_rebuild(spark, scratch):
     lines = spark.createDataFrame(
-        [(1, 1, "A1", LANDED), (2, 2, "B1", LANDED), (3, 1, "A2", LANDED), (4, 1, "A1", LANDED), (5, 3, "C1", LANDED), (6, 2, "B1", LANDED)],
+        [(1, 1, "A1", LANDED), (2, 2, "B1", LANDED), (3, 1, "A2", LANDED), (4, 1, "A1", LANDED), (5, 3, "C1", LANDED),
+         (6, 2, "B1", LANDED), (7, 1, "A3", LANDED)],
         SCHEMAS["student_accounts"],
     )
-    full = issuing.directory_from_lines(lines)
+    cols = ["student_id", "address", "line_no", "superseded"]
+    full = sorted(issuing.directory_from_lines(lines).select(*cols).collect())
+    assert [tuple(r) for r in full] == [(1, "A3", 7, 2), (2, "B1", 6, 0), (3, "C1", 5, 0)]
     first = issuing.directory_from_lines(lines.where("line_no <= 3"))
     merged = issuing.upsert_directory(first, issuing.directory_from_lines(lines.where("line_no > 3")))
-    got = {r.student_id: (r.address, r.line_no, r.superseded) for r in full.collect()}
-    assert got == {1: ("A1", 4, 1), 2: ("B1", 6, 0), 3: ("C1", 5, 0)}
-    assert {r.student_id: (r.address, r.line_no) for r in merged.collect()} == {k: v[:2] for k, v in got.items()}
+    assert sorted(merged.select(*cols).collect()) == full
+    path = f"{scratch}/directory"
+    issuing.upsert_directory_table(spark, path, lines.where("line_no <= 3"), 1)
+    v2 = sorted(issuing.upsert_directory_table(spark, path, lines.where("line_no > 3"), 2).select(*cols).collect())
+    rerun = sorted(issuing.upsert_directory_table(spark, path, lines.where("line_no > 3"), 2).select(*cols).collect())
+    assert v2 == rerun == full
 
 
 POLICY = [("STU_A", ["SHOP0", "SHOP1"], 23140000, 10000)]
