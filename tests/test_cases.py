@@ -322,3 +322,17 @@ def test_corrections_append_is_idempotent(spark, scratch):
     rerun = sorted(reports.append_corrections(spark, reg_path, corrections, "c1").collect())
     later = sorted(reports.append_corrections(spark, reg_path, corrections, "c2").collect())
     assert once == rerun == later == sorted(full.collect())
+
+
+def test_owed_funding_is_written_as_a_numbered_run(spark, scratch):
+    from tests.conftest import data_root
+
+    folder = f"{data_root()}/odd"
+    owed = accounting.resume_funding(spark, folder)
+    n = owed.count()
+    accounting.write_resume_run(owed, f"{scratch}/run", "RESUME-1")
+    run = spark.read.parquet(f"{scratch}/run").collect()
+    assert n > 0 and len(run) == n
+    assert sorted(r.seq for r in run) == list(range(1, n + 1))
+    assert [r.student_id for r in sorted(run, key=lambda r: r.seq)] == sorted(r.student_id for r in run)
+    assert {r.batch_id for r in run} == {"RESUME-1"}
