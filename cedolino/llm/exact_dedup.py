@@ -35,6 +35,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     Exactly one row of each text is kept, also where rows repeat with their ``doc_id``.
     """
     joined = docs.select("doc_id", F.expr(DIGEST).alias("text_sha256")).join(distinct_texts(docs), "text_sha256")
+    # Dealt anew by document, so that Spark may split the join's task for a frequent text.
+    joined = joined.repartition("text_sha256", "doc_id")
     nth = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("keep_id"))
     return joined.select("doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (nth == 1)).alias("kept"), "text_sha256")
 
