@@ -19,16 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cedolino.llm.tables import stored
+from cedolino.llm.word_hashes import mixed
 from cedolino.session import run_dir
 
 KEYS_PER_SHARD = 500_000
 CACHED_SHARDS = 8
-MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MULTIPLIER
-    return x ^ (x >> np.uint64(29))
 
 
 class PerfectHash:
@@ -58,7 +53,7 @@ class PerfectHash:
 
     @staticmethod
     def _places(a: np.ndarray, b: np.ndarray, level: int, size: int) -> np.ndarray:
-        return (_mixed(a + np.uint64(level) * (b | np.uint64(1))) % np.uint64(size)).astype(np.int64)
+        return (mixed(a + np.uint64(level) * (b | np.uint64(1))) % np.uint64(size)).astype(np.int64)
 
     def slots(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The slot of every key, or -1; an unknown key may get any slot."""

@@ -1,7 +1,7 @@
 """Groups of documents whose sets of word n-grams are nearly the same.
 
-Two sets with a Jaccard similarity of at least PERCENT share most of their n-grams,
-so they share at least one of the few rarest of either.  Documents that do are dealt
+Similar sets differ in so few n-grams that, dealt into somewhat more buckets by hash,
+some bucket has the same content in both.  Documents with an equal bucket are dealt
 into tasks, and each task searches its documents' inverted lists (DivideSkip): the
 short lists of a document's n-grams are merged to find candidates, and the long ones
 are only probed for those, by binary search.  A candidate that is in the document's
@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from cedolino.llm.components import components
 from cedolino.llm.meetings import deal
 from cedolino.llm.tables import documents, stored
-from cedolino.llm.word_hashes import run_hashes, word_hashes
+from cedolino.llm.word_hashes import mixed, run_hashes, word_hashes
 
 N = 3
 PERCENT = 90
 SHARD_BYTES = 12_000_000  # of n-gram hashes in a task
-# The order of n-grams by rarity comes from a sample; any order gives the same result.
-SAMPLED_DOCS, MAX_COMMON = 5_000, 100_000
+SPARE = 2  # buckets beyond those that must agree, so that some agreeing one has content
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 KEY = ["coalesce(doc_id, -9223372036854775808) as doc", "xxhash64(text) as version"]
 
@@ -47,32 +46,38 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _common_ngrams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that are frequent in a sample of documents, sorted, and how frequent."""
-    share = min(1.0, SAMPLED_DOCS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003)).select("text")
+def bucket_hashes(ngrams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Hashes of bucket contents, of which any two similar but different sets have one in common.
 
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                sets = [ngram_set(t.as_py(), n) for t in batch["text"].slice(lo, 500)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["ngram"])
-
-    counts = sample.mapInArrow(ngrams, "ngram long").groupBy("ngram").count().where("count > 2")
-    common = counts.orderBy(F.desc("count"), "ngram").limit(MAX_COMMON).toPandas()
-    hashes = common["ngram"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], common["count"].to_numpy(np.int64)[order]
-
-
-def rarest(ngrams: np.ndarray, common: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
-    """The first ``n`` in an order of all n-grams that puts rare ones first."""
-    hashes, counts = common
-    frequency = np.zeros(len(ngrams), np.int64)
-    if len(hashes):
-        at = np.minimum(np.searchsorted(hashes, ngrams), len(hashes) - 1)
-        frequency = np.where(hashes[at] == ngrams, counts[at], 0)
-    return ngrams[np.lexsort((ngrams, frequency))[:n]]
+    Sets of sizes a and b differ in at most (a + b)(100 - percent)/(100 + percent)
+    n-grams, and each spoils one bucket.  The number of buckets follows the size of the
+    larger set, by classes; a set that may be the smaller one is also dealt for the class above.
+    """
+    found = [np.empty(0, np.uint64)]
+    largest = {_size_class(len(ngrams)), _size_class(len(ngrams) * 100 // percent)} if len(ngrams) else ()
+    for size in largest:
+        differ = 2 * size * (100 - percent) // (100 + percent)
+        if not differ:
+            continue  # similar sets of so few n-grams are equal
+        count = np.uint64(differ + 1 + SPARE)
+        hashes = mixed(ngrams + np.uint64(size))
+        bucket = (hashes >> np.uint64(20)) % count
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        contents = np.add.reduceat(hashes[order], first)
+        if int(count) - len(used) > SPARE:  # then all that agree might be empty
+            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
+            used, contents = np.append(used, empty), np.append(contents, np.zeros(len(empty), np.uint64))
+        found.append(mixed(contents + mixed(used + np.uint64(size << 32))))
+    return np.concatenate(found)
+
+
+def _size_class(size: int) -> int:
+    """The largest size in the class of ``size``; classes grow by two fifths."""
+    largest = 9
+    while largest < size:
+        largest = largest * 7 // 5
+    return largest
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
@@ -121,29 +126,27 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
     Documents without words are linked with nothing.  Rows that share a ``doc_id``
     count as one document, and a null ``doc_id`` is smaller than any other.
     """
-    common = _common_ngrams(docs, n)
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_set(t.as_py(), n) for t in batch["text"]]
-            keys = [rarest(s, common, len(s) - least_overlap(len(s), percent) + 1 if len(s) else 0).view(np.int64) for s in found]
+            buckets = [bucket_hashes(s, percent).view(np.int64) for s in found]
             columns = [
                 batch["doc"],
                 batch["version"],
                 pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], pa.uint64()).view(pa.int64()),
                 pa.array([len(s) for s in found], pa.int64()),
-                pa.array(keys, pa.list_(pa.int64())),
+                pa.array(buckets, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "set", "size", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "set", "size", "buckets"])
 
     keyed = docs.selectExpr(*KEY, "text")
-    rows = stored(keyed.mapInArrow(sets, "doc long, version long, set long, size long, rare array<long>"), "ngram-sets")
+    rows = stored(keyed.mapInArrow(sets, "doc long, version long, set long, size long, buckets array<long>"), "ngram-sets")
     # Documents with the same set are one from here on, under the first of them.
     firsts = rows.where("size > 0").groupBy("set", "size").agg(F.min(F.struct("doc", "version")).alias("first"))
 
-    rare = rows.select("set", F.explode("rare").alias("ngram"))
-    shared = rare.groupBy("ngram").agg(F.min("set").alias("key"), F.max("set").alias("last")).where("key < last").drop("last")
-    members = rare.join(shared, "ngram").select("key", "set").distinct()
+    buckets = rows.select("set", F.explode("buckets").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("set").alias("key"), F.max("set").alias("last")).where("key < last").drop("last")
+    members = stored(buckets.join(stored(shared, "shared-buckets"), "bucket").select("key", "set").distinct(), "members")
     wanted = members.select("set").distinct().join(firsts, "set").selectExpr("set", "first.doc", "first.version")
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

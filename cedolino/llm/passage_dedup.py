@@ -26,7 +26,7 @@ from cedolino.llm.word_hashes import run_hashes, word_hashes
 WINDOW = 50  # words; shorter repeats stay
 PHRASE = WINDOW // 2  # any passage of WINDOW words contains a whole phrase, wherever it begins
 RUN = 10
-SHARD_BYTES = 2_000_000  # of text; an automaton takes some 40 bytes for each
+SHARD_BYTES = 1_000_000  # of text; an automaton takes some 40 bytes for each
 # A null doc_id is smaller than any other; documents that share an id are told apart by their text.
 KEY = ["coalesce(doc_id, -9223372036854775808) as doc", "xxhash64(text) as version"]
 
@@ -73,7 +73,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     keyed = docs.selectExpr(*KEY, "text")
     named = stored(keyed.mapInArrow(runs, "run long, start int, end int, doc long, version long"), "named-runs")
     shared = named.groupBy("run").agg(F.min("doc").alias("key"), F.max("doc").alias("last")).where("key < last").drop("last")
-    places = named.join(shared, "run").groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
+    places = named.join(stored(shared, "shared-runs"), "run").groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end", "key")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,58 +106,75 @@ def _joined(places: list[dict]) -> list[tuple[int, int, int]]:
 class _Stretch:
     def __init__(self, words: list[bytes], ids: dict[bytes, int]):
         self.text = f" {b' '.join(words).decode('latin-1')} "
-        self.ids = np.array([ids.setdefault(w, len(ids)) for w in words], np.int32)
+        self.n = len(words)
+        # Half a passage of nothing on either side, so that every phrase has words around it.
+        self.ids = np.pad(np.array([ids.setdefault(w, len(ids)) for w in words], np.int32), PHRASE, constant_values=-1)
         self.ends = np.cumsum([len(w) + 1 for w in words])
         self.repeated = np.zeros(len(words) - WINDOW + 1, bool)  # by a window's first word
 
-    def phrase(self, i: int) -> str:
-        return self.text[self.ends[i - 1] if i else 0 : self.ends[i + PHRASE - 1] + 1]
+    def phrases(self) -> Iterator[tuple[int, str]]:
+        for i in range(0, self.n - PHRASE + 1, PHRASE):
+            yield i, self.text[self.ends[i - 1] if i else 0 : self.ends[i + PHRASE - 1] + 1]
+
+    def around(self, i: int) -> np.ndarray:
+        """The phrase at word ``i`` with as many words before and after it."""
+        return self.ids[i : i + 3 * PHRASE]
 
     def known(self, i: int) -> bool:
         """Whether all windows around the phrase at word ``i`` are known to repeat."""
-        return bool(self.repeated[max(0, i - WINDOW + PHRASE) : i + 1].all())
+        return bool(self.repeated[max(0, i - PHRASE) : i + 1].all())
+
+    def compare(self, i: int, others: np.ndarray) -> None:
+        """Mark the windows around the phrase at word ``i`` that any of the others has too."""
+        own = self.around(i)
+        same = (others == own) & (own >= 0)
+        before, after = same[:, PHRASE - 1 :: -1], same[:, 2 * PHRASE :]
+        # Common words next to the phrase, up to the first that differs.
+        before = np.where(before.all(axis=1), PHRASE, before.argmin(axis=1))
+        after = np.where(after.all(axis=1), PHRASE, after.argmin(axis=1))
+        for b, a in set(zip(before.tolist(), after.tolist(), strict=True)):
+            if b + a >= WINDOW - PHRASE:
+                self.repeated[i - b : i + PHRASE + a - WINDOW + 1] = True
+
+
+class _Holders:
+    """The words around one phrase wherever an earlier document has it."""
+
+    def __init__(self):
+        self.rows, self.n = np.empty((2, 3 * PHRASE), np.int32), 0
+
+    def add(self, row: np.ndarray) -> None:
+        if self.n == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
+        self.rows[self.n] = row
+        self.n += 1
 
 
 def repeated_words(stretches: list[tuple[int, bytes]]) -> list[list[tuple[int, int]]]:
     """For each (document, words): first and end word of what a smaller document has too."""
     ids: dict[bytes, int] = {}
-    all_ = [_Stretch(words.split(b" "), ids) for _, words in stretches]
+    found = [_Stretch(words.split(b" "), ids) for _, words in stretches]
+    holders = {phrase: _Holders() for s in found for _, phrase in s.phrases()}
     phrases = ahocorasick.Automaton()
-    holders: dict[str, list[tuple[_Stretch, int]]] = {}
-    for s in all_:
-        for i in range(0, len(s.ids) - PHRASE + 1, PHRASE):
-            holders.setdefault(s.phrase(i), [])
     for phrase, held in holders.items():
         phrases.add_word(phrase, held)
     phrases.make_automaton()
 
-    order = sorted(range(len(all_)), key=lambda i: stretches[i][0])
+    order = sorted(range(len(found)), key=lambda i: stretches[i][0])
     for _, same in groupby(order, key=lambda i: stretches[i][0]):
-        own = [all_[i] for i in same]
+        own = [found[i] for i in same]
         for s in own:
             for end, held in phrases.iter(s.text):
-                at = int(np.searchsorted(s.ends, end)) - PHRASE + 1
-                for other, i in held:
-                    if s.known(at):
-                        break
-                    _mark_common(s, at, other, i)
+                if held.n:
+                    at = int(np.searchsorted(s.ends, end)) - PHRASE + 1
+                    if not s.known(at):
+                        s.compare(at, held.rows[: held.n])
         # What repeats in full adds nothing: an earlier document already holds it.
         for s in own:
-            for i in range(0, len(s.ids) - PHRASE + 1, PHRASE):
+            for i, phrase in s.phrases():
                 if not s.known(i):
-                    holders[s.phrase(i)].append((s, i))
-    return [_runs(s.repeated) for s in all_]
-
-
-def _mark_common(s: _Stretch, at: int, other: _Stretch, i: int) -> None:
-    """Extend the common phrase at ``s[at]`` and ``other[i]`` to all common words around it."""
-    n = min(at, i)
-    differ = np.flatnonzero(s.ids[at - n : at] != other.ids[i - n : i])
-    first = at - n + (int(differ[-1]) + 1 if len(differ) else 0)
-    n = min(len(s.ids) - at, len(other.ids) - i)
-    differ = np.flatnonzero(s.ids[at : at + n] != other.ids[i : i + n])
-    end = at + (int(differ[0]) if len(differ) else n)
-    s.repeated[first : max(first, end - WINDOW + 1)] = True
+                    holders[phrase].add(s.around(i))
+    return [_runs(s.repeated) for s in found]
 
 
 def _runs(repeated: np.ndarray) -> list[tuple[int, int]]:

@@ -31,5 +31,10 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     found = hashes[: len(hashes) - n + 1].copy()
     for i in range(1, n):
         found = (found ^ (found >> np.uint64(32))) * MULTIPLIER + hashes[i : len(hashes) - n + 1 + i]
-    found = (found ^ (found >> np.uint64(32))) * MULTIPLIER
-    return found ^ (found >> np.uint64(29))
+    return mixed(found)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of hashes."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER
+    return hashes ^ (hashes >> np.uint64(29))

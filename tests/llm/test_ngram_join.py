@@ -69,3 +69,17 @@ def test_components_of_long_paths(spark):
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     halves = [min(order[:30]), min(order[30:])]
     assert found == {n: halves[i >= 30] for i, n in enumerate(order) if n not in halves} | {101: 100}
+
+
+def test_similar_sets_have_an_equal_bucket():
+    rng = np.random.default_rng(1)
+    for size in [10, 11, 15, 19, 20, 37, 100, 101, 350, 1000]:
+        for _ in range(40):
+            whole = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            differ = 2 * size // 19
+            gone = int(rng.integers(0, differ + 1))
+            new = rng.integers(0, 2**64, differ - gone, np.uint64)
+            other = np.unique(np.concatenate([rng.permutation(whole)[gone:], new]))
+            both = len(np.intersect1d(whole, other))
+            if 100 * both >= 90 * (len(whole) + len(other) - both) and both < max(len(whole), len(other)):
+                assert len(np.intersect1d(ngram_join.bucket_hashes(whole), ngram_join.bucket_hashes(other)))
