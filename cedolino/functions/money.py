@@ -9,7 +9,7 @@ from cedolino.config import MICRO
 from cedolino.functions.text import strip
 
 # An optional sign, digits, and optionally a dot followed by more digits.
-_NUMBER = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?$"
+_NUMBER = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?\z"
 
 
 def to_micro(text: Column) -> Column:

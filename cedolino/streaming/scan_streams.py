@@ -27,7 +27,7 @@ from cedolino.streaming.incremental import (
     DEFAULT_BUCKETS,
     Landing,
     key_bucket,
-    read_output,
+    read_replaced,
     read_stream,
     replace_partitions,
     run,
@@ -98,10 +98,10 @@ def stream_drop_repeats(
         parts = _land_scans(landing, batch, batch_id, buckets)
         if parts:
             kept = scan_ops.kept_scans(landing.read(parts))
-            replace_partitions(kept.select(*KEPT_SCHEMA.fieldNames(), "bucket"), out, "bucket")
+            replace_partitions(kept.select(*KEPT_SCHEMA.fieldNames(), "bucket"), out, "bucket", parts)
 
     run(read_stream(spark, tables, "scans", max_files_per_trigger), handle, f"{base}/checkpoint")
-    return read_output(spark, out, KEPT_SCHEMA)
+    return read_replaced(spark, out, KEPT_SCHEMA)
 
 
 def _verdicts(scans: DataFrame, policies: DataFrame) -> DataFrame:
@@ -144,14 +144,14 @@ def stream_authorize(
             )
             v = v.select(*VERDICT_SCHEMA.fieldNames(), "bucket").persist()
             try:
-                replace_partitions(v.where(F.col("verdict") == "ok"), f"{base}/accepted", "bucket")
-                replace_partitions(v.where(F.col("verdict") != "ok"), f"{base}/refused", "bucket")
+                replace_partitions(v.where(F.col("verdict") == "ok"), f"{base}/accepted", "bucket", parts)
+                replace_partitions(v.where(F.col("verdict") != "ok"), f"{base}/refused", "bucket", parts)
             finally:
                 v.unpersist()
 
     run(read_stream(spark, tables, "scans", max_files_per_trigger), handle, f"{base}/checkpoint")
-    return read_output(spark, f"{base}/accepted", VERDICT_SCHEMA).unionByName(
-        read_output(spark, f"{base}/refused", VERDICT_SCHEMA)
+    return read_replaced(spark, f"{base}/accepted", VERDICT_SCHEMA).unionByName(
+        read_replaced(spark, f"{base}/refused", VERDICT_SCHEMA)
     )
 
 
@@ -208,14 +208,14 @@ def stream_settle(
             .persist()
         )
         try:
-            before = read_output(spark, approved_path, APPROVED_WITH_BUCKET)
+            before = read_replaced(spark, approved_path, APPROVED_WITH_BUCKET)
             senders = set(touched(before.where(F.col("bucket").isin(parts)), "sender_bucket"))
             senders |= set(touched(approved, "sender_bucket"))
-            replace_partitions(approved, approved_path, "bucket")
+            replace_partitions(approved, approved_path, "bucket", parts)
         finally:
             approved.unpersist()
         if senders:
-            current = read_output(spark, approved_path, APPROVED_SCHEMA).where(
+            current = read_replaced(spark, approved_path, APPROVED_SCHEMA).where(
                 F.col("sender_bucket").isin(sorted(senders))
             )
             opening = received_from_council(t).select(
@@ -224,10 +224,10 @@ def stream_settle(
             settled = settle(current.drop("sender_bucket"), opening, reserve).withColumn(
                 "sender_bucket", key_bucket(F.col("sender"), buckets)
             )
-            replace_partitions(settled, settled_path, "sender_bucket")
+            replace_partitions(settled, settled_path, "sender_bucket", sorted(senders))
 
     run(read_stream(spark, tables, "scans", max_files_per_trigger), handle, f"{base}/checkpoint")
-    return read_output(spark, settled_path, SETTLED_SCHEMA)
+    return read_replaced(spark, settled_path, SETTLED_SCHEMA)
 
 
 def stream_confirmations(
@@ -276,7 +276,8 @@ def stream_confirmations(
                 ),
                 out,
                 "bucket",
+                parts,
             )
 
     run(subs.unionByName(ledger), handle, f"{base}/checkpoint")
-    return read_output(spark, out, CONFIRMATION_SCHEMA)
+    return read_replaced(spark, out, CONFIRMATION_SCHEMA)

@@ -103,3 +103,17 @@ def test_issuing_run_writes_every_output_and_reruns_cleanly(spark, sf0001, scrat
     directory = spark.read.option("header", True).csv(f"{out}/student_directory.csv")
     assert directory.columns == ["student_id", "address"]
     assert spark.read.parquet(f"{out}/vouchers").count() == spark.read.parquet(f"{out}/vouchers").select("address").distinct().count()
+
+
+def test_numbers_have_no_gaps_or_repeats_on_many_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.enabled": "true"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(500_000).selectExpr("id", "hash(id) as h").repartition(37)
+        got = number_rows(rows, ["h", "id"]).selectExpr("count(distinct n)", "min(n)", "max(n)").first()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tuple(got) == (500_000, 1, 500_000)
