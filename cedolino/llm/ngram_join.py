@@ -26,7 +26,7 @@ from cedolino.llm.word_hashes import mixed, run_hashes, word_hashes
 N = 3
 PERCENT = 90
 SHARD_BYTES = 12_000_000  # of n-gram hashes in a task
-SPARE = 2  # buckets beyond those that must agree, so that some agreeing one has content
+MAX_BROADCAST = 1_000_000  # shared buckets, 16 bytes each; more are joined by a shuffle
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 KEY = ["coalesce(doc_id, -9223372036854775808) as doc", "xxhash64(text) as version"]
 
@@ -59,13 +59,17 @@ def bucket_hashes(ngrams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         differ = 2 * size * (100 - percent) // (100 + percent)
         if not differ:
             continue  # similar sets of so few n-grams are equal
-        count = np.uint64(differ + 1 + SPARE)
+        # Some agreeing bucket must have content, so there are more than may be empty:
+        # twice the number expected of the smallest set in the class.
+        smallest = size * 5 // 7 * percent // 100
+        spare = 2 + int(2 * (differ + 1) * np.exp(-smallest / (differ + 1)))
+        count = np.uint64(differ + 1 + spare)
         hashes = mixed(ngrams + np.uint64(size))
         bucket = (hashes >> np.uint64(20)) % count
         order = np.argsort(bucket, kind="stable")
         used, first = np.unique(bucket[order], return_index=True)
         contents = np.add.reduceat(hashes[order], first)
-        if int(count) - len(used) > SPARE:  # then all that agree might be empty
+        if int(count) - len(used) > spare:  # then all that agree might be empty
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
             used, contents = np.append(used, empty), np.append(contents, np.zeros(len(empty), np.uint64))
         found.append(mixed(contents + mixed(used + np.uint64(size << 32))))
@@ -146,7 +150,9 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
 
     buckets = rows.select("set", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("set").alias("key"), F.max("set").alias("last")).where("key < last").drop("last")
-    members = stored(buckets.join(stored(shared, "shared-buckets"), "bucket").select("key", "set").distinct(), "members")
+    shared = stored(shared, "shared-buckets")
+    shared = F.broadcast(shared) if shared.count() <= MAX_BROADCAST else shared
+    members = stored(buckets.join(shared, "bucket").select("key", "set").distinct(), "members")
     wanted = members.select("set").distinct().join(firsts, "set").selectExpr("set", "first.doc", "first.version")
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
