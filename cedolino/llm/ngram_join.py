@@ -162,7 +162,8 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
 
     texts = keyed.join(wanted, ["doc", "version"]).dropDuplicates(["set"]).select("set", "doc", "text")
     full = texts.mapInArrow(ngrams, "set long, doc long, ngrams binary")
-    candidates = stored(members.join(full, "set").selectExpr("key", "set as member", "length(ngrams) as weight", "doc", "ngrams"), "candidates")
+    sizes = firsts.selectExpr("set", "size * 8 as weight")
+    candidates = stored(members.join(sizes, "set").withColumnRenamed("set", "member"), "candidates")
 
     def search(table: pa.Table) -> pa.Table:
         own = {row["member"]: row for row in table.to_pylist()}
@@ -171,7 +172,9 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
         ids = [[own[pair[side]]["doc"] for pair in pairs] for side in (0, 1)]
         return pa.table([pa.array(i, pa.int64()) for i in ids], ["a", "b"])
 
-    links = deal(candidates, SHARD_BYTES).select("task", "member", "doc", "ngrams").groupBy("task").applyInArrow(search, "a long, b long")
+    # Only now do the sets join their documents, once for each task.
+    dealt = deal(candidates, SHARD_BYTES).selectExpr("task", "member as set").distinct().join(full, "set")
+    links = dealt.selectExpr("task", "set as member", "doc", "ngrams").groupBy("task").applyInArrow(search, "a long, b long")
     grouped = rows.join(firsts.selectExpr("set", "size", "first.doc as node"), ["set", "size"], "left").join(components(links), "node", "left")
     component = F.coalesce("component", "node", "doc")
     nothing = F.lit(-(2**63))
