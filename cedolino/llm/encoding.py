@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-MAX_CACHED = 1_000_000  # words known to one encoder, about 200 MB
+from cedolino.llm.worker import kept
+
+MAX_CACHED = 500_000  # words known to one encoder, about 90 MB
 # A single space between two other characters belongs to the word after it.
 BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -90,7 +91,6 @@ def id_type(vocabulary_size: int) -> type:
     return np.uint16 if vocabulary_size <= 1 << 16 else np.uint32
 
 
-@cache
 def encoder(path: str) -> TextEncoder:
     """One encoder per Python worker, so that its known words serve all tasks."""
-    return TextEncoder(path)
+    return kept((TextEncoder, path), lambda: TextEncoder(path))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cedolino.llm.tables import documents
+from cedolino.llm.worker import kept
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 5  # characters of an n-gram, word ends included
 DOCS_PER_LANGUAGE = 300  # documents the model is fitted on, about; it needs no more
-MAX_CACHED = 300_000
+MAX_CACHED = 300_000  # words
 UNKNOWN = "und"
 
 
@@ -73,13 +73,13 @@ class LanguageModel:
             keys, shares = self.tables[length]
             known = [keys[g] for g in ngrams(word, length) if g in keys]
             if len(known) > 2 * (length == 1):  # word ends alone tell nothing
-                return shares[known].mean(axis=0)
+                return shares[known].sum(axis=0) / len(known)
         return np.zeros(len(self.languages), np.float32)
 
-    @cached_property
+    @property
     def predictor(self) -> Predictor:
         """Made where it is used, and kept there from task to task."""
-        return Predictor(self)
+        return kept(self, lambda: Predictor(self))
 
 
 class Predictor(dict):

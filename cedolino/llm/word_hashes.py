@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-MAX_CACHED = 1_000_000
+from cedolino.llm.worker import kept
+
+MAX_CACHED = 200_000  # words, about 30 MB
 MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -17,11 +19,8 @@ class _Hashes(dict):
         return found
 
 
-_hashes = _Hashes()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(kept(_Hashes, _Hashes).__getitem__, words), np.uint64, len(words))
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
