@@ -1,11 +1,15 @@
-"""Command line: ``python -m cedolino JOB --tables DIR [--out DIR] [--format parquet|csv] [--show N]``.
+"""Command line: ``python -m cedolino JOB --tables DIR [--start DAY --end DAY] [--out DIR] ...``.
 
 Runs one job over the programme's tables and writes (or shows) its result.
+Days are given as YYYY-MM-DD or M/D/YY and begin at midnight UTC; a period's end
+is not part of it.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +17,24 @@ from cedolino.catalog import JOBS, run_job
 from cedolino.session import RECOMMENDED
 
 
+PARAMETERS = {
+    "start": "first day of the period",
+    "end": "day after the period",
+    "as_of": "day that the job looks back from",
+    "school_year": "school year label, such as 2627",
+}
+
+
+def day(text: str) -> str:
+    """A day given as ``YYYY-MM-DD``, or as ``M/D/YY`` in 2000-2099, in the first form."""
+    if "/" in text:
+        month, of_month, year = map(int, text.split("/"))
+        if not 0 <= year <= 99:
+            raise ValueError(text)
+        return dt.date(2000 + year, month, of_month).isoformat()
+    return dt.date.fromisoformat(text).isoformat()
+
+
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="cedolino", description=__doc__)
     ap.add_argument("job", choices=sorted(JOBS))
@@ -20,13 +42,18 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out", help="folder to write the result to")
     ap.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     ap.add_argument("--show", type=int, default=0, help="print this many rows")
+    for name, meaning in PARAMETERS.items():
+        ap.add_argument(f"--{name.replace('_', '-')}", type=int if name == "school_year" else day, help=meaning)
     args = ap.parse_args(argv)
+    params = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
+    if unknown := params.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+        ap.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
 
     builder = SparkSession.builder.appName(f"cedolino-{args.job}")
     for k, v in RECOMMENDED.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    df = run_job(spark, args.job, args.tables)
+    df = run_job(spark, args.job, args.tables, **params)
     if args.out:
         w = df.write.mode("overwrite")
         if args.format == "csv":

@@ -2,8 +2,8 @@
 
 Each round joins the current frontier with the edge list and removes
 addresses already reached; the number of rounds is the graph's depth from
-the sources, not its size.  The reached set is checkpointed to the shared
-checkpoint folder after every round so lineage stays short.
+the sources, not its size.  Each round checkpoints only the addresses it
+adds, to the shared checkpoint folder, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -33,6 +33,6 @@ def hops_from(sources: DataFrame, edges: DataFrame, max_rounds: int | None = Non
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)
         frontier = step
     return reached
