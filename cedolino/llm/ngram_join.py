@@ -11,6 +11,7 @@ group already need not be compared, so a large group of near copies costs little
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,33 +50,49 @@ def least_overlap(size: int, percent: int) -> int:
 def bucket_hashes(ngrams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Hashes of bucket contents, of which any two similar but different sets have one in common.
 
-    Sets of sizes a and b differ in at most (a + b)(100 - percent)/(100 + percent)
-    n-grams, and each spoils one bucket.  The number of buckets follows the size of the
-    larger set, by classes; a set that may be the smaller one is also dealt for the class above.
+    The number of buckets follows the size of the larger set, by classes; a set that
+    may be the smaller one is also dealt for the class above.
     """
     found = [np.empty(0, np.uint64)]
     largest = {_size_class(len(ngrams)), _size_class(len(ngrams) * 100 // percent)} if len(ngrams) else ()
     for size in largest:
-        differ = 2 * size * (100 - percent) // (100 + percent)
-        if not differ:
+        count, empty_allowed = _bucket_count(size, percent)
+        if not count:
             continue  # similar sets of so few n-grams are equal
-        # Some agreeing bucket must have content, so there are more than may be empty:
-        # twice the number expected of the smallest set in the class.
-        smallest = size * 5 // 7 * percent // 100
-        spare = 2 + int(2 * (differ + 1) * np.exp(-smallest / (differ + 1)))
-        count = np.uint64(differ + 1 + spare)
         hashes = mixed(ngrams + np.uint64(size))
-        bucket = (hashes >> np.uint64(20)) % count
+        bucket = (hashes >> np.uint64(20)) % np.uint64(count)
         order = np.argsort(bucket, kind="stable")
         used, first = np.unique(bucket[order], return_index=True)
         contents = np.add.reduceat(hashes[order], first)
-        if int(count) - len(used) > spare:  # then all that agree might be empty
+        if count - len(used) > empty_allowed:  # then all that agree might be empty
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
             used, contents = np.append(used, empty), np.append(contents, np.zeros(len(empty), np.uint64))
         found.append(mixed(contents + mixed(used + np.uint64(size << 32))))
     return np.concatenate(found)
 
 
+@cache
+def _bucket_count(size: int, percent: int) -> tuple[int, int]:
+    """How many buckets sets of a class need, and how many may be empty before those count too.
+
+    Similar sets of up to ``size`` n-grams differ in at most ``differ`` of them, and each
+    spoils one bucket, so one bucket more is always enough.  Several usually fall in the
+    same bucket, so large sets need far fewer: as many as leave a chance of e^-20, two in
+    a billion, that the least similar pair has no full bucket in common.
+    """
+    differ = 2 * size * (100 - percent) // (100 + percent)
+    if not differ:
+        return 0, 0
+    common = size * 5 // 7 * percent // 100  # n-grams that the smallest similar pair shares
+    # Some agreeing bucket must have content: twice the expected number of empty ones is added.
+    spare = 2 + int(2 * (differ + 1) * np.exp(-common / (differ + 1)))
+    for count in range(2, differ + 1 + spare):
+        agrees = (1 - 1 / count) ** differ * (1 - (1 - 1 / count) ** common)
+        if count * np.log1p(-agrees) < -20:
+            return count, count
+    return differ + 1 + spare, spare
+
+
 def _size_class(size: int) -> int:
     """The largest size in the class of ``size``; classes grow by two fifths."""
     largest = 9
