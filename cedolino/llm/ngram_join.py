@@ -108,6 +108,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
     ngrams, lists = np.unique(np.concatenate(sets), return_inverse=True)
     # All inverted lists in one sorted array of list * count + owner.
     postings = np.sort(lists * count + np.repeat(np.arange(count), size))
+    owners = postings % count
     first = np.searchsorted(postings, np.arange(len(ngrams)) * count)
     length = np.diff(np.append(first, len(postings)))
     ends = np.cumsum(size)
@@ -115,12 +116,20 @@ def similar_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
     for own in range(count):
         mine = lists[ends[own] - size[own] : ends[own]]
         mine = mine[np.argsort(length[mine], kind="stable")]
-        short = len(mine) - least_overlap(len(mine), percent) + 1
+        # The longest lists are only probed, so a similar set is in enough of the others.
+        probed = least_overlap(len(mine), percent) // 2
+        short = len(mine) - probed
         # Merge the short lists, up to this set itself: each pair is met once.
         stop = np.searchsorted(postings, mine[:short] * count + own)
-        merged = np.concatenate([postings[a:b] for a, b in zip(first[mine[:short]], stop, strict=True)]) % count
-        others, shared = np.unique(merged, return_counts=True)
-        fits = 100 * np.minimum(size[others], size[own]) >= percent * np.maximum(size[others], size[own])
+        merged = np.concatenate([owners[a:b] for a, b in zip(first[mine[:short]], stop, strict=True)])
+        if len(merged) > count:
+            shared = np.bincount(merged)
+            others = np.flatnonzero(shared)
+            shared = shared[others]
+        else:
+            others, shared = np.unique(merged, return_counts=True)
+        fits = (100 + percent) * (shared + probed) >= percent * (size[others] + size[own])
+        fits &= 100 * np.minimum(size[others], size[own]) >= percent * np.maximum(size[others], size[own])
         others, shared = others[fits], shared[fits]
         order = np.argsort(-shared, kind="stable")
         others, shared = others[order], shared[order]
