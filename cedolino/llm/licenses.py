@@ -1,85 +1,100 @@
 """Finding licence notices in documents.
 
-A passage of a document, one line or one block of lines, is normalised to lower-case
-words and compared with templates of licence notices by the Dice coefficient of their
-sets of word pairs.  Two sets can only be similar if their sizes are, so passages are
-compared with templates of about their size and most with none.
+The lower-case words of a document, without the signs between them, are searched for
+stretches whose set of word pairs is similar, by the Dice coefficient, to that of a
+known notice.  So line breaks, comment signs and the text around a notice do not
+matter.  A stretch is best if it starts and ends with runs of pairs that the notice
+has too, so only those are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import re
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cedolino.llm.license_notices import notices
 from cedolino.llm.tables import documents
 
 MIN_DICE = 0.8
-# Notices by which a text is put under a licence, as their authors recommend them.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "MIT": [
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
-        '"Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
-        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    ],
-    "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "All-rights-reserved": ["All rights reserved."],
-}
-
-
-def _words(text: str) -> str:
-    """SQL for the words of ``text``: lower-case letters and digits."""
-    return f"filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}]+'), w -> w != '')"
-
-
-def _pairs(words: str) -> str:
-    """SQL for the distinct pairs of consecutive words."""
-    return f"array_distinct(zip_with(slice({words}, 1, size({words}) - 1), slice({words}, 2, size({words})), (a, b) -> concat(a, ' ', b)))"
+TEMPLATES = notices()
+FULL_TEXT = 500  # words; longer templates are only compared with documents that are long enough
+OTHER = "[^\\\\p{L}\\\\p{N}]"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with a name for ``value``, which is computed once however often it is used."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _pairs(text: str) -> str:
+    """SQL for hashes of the pairs of consecutive words, which are letters and digits."""
+    # The one letter that becomes two characters in lower case is replaced before.
+    words = f"split(lower(replace({text}, 'İ', 'i')), '{OTHER}+')"
+    return _let("ws", words, "transform(slice(ws, 2, size(ws)), (w, i) -> xxhash64(ws[i], w))")
+
+
+def _known(docs: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
+    """Templates with their pairs, how many of them a notice has at least, and ``rare``.
+
+    A notice lacks so few pairs that it has one of any ``size - need + 1``; ``rare``
+    are the longest, which other texts have least.
+    """
+    rows = []
+    for name, text in [(name, text) for name, own in templates.items() for text in own]:
+        words = re.findall(r"[^\W_]+", text.lower())
+        pairs = sorted(set(pairwise(words)), key=lambda p: (-len(p[0]) - len(p[1]), p))
+        need, most = math.ceil(len(pairs) * least - 1e-9), math.floor((len(words) - 1) / least + 1e-9)
+        rows.append((name, pairs, need, most, 0 if len(words) > FULL_TEXT else len(pairs) - need + 1))
+    known = docs.sparkSession.createDataFrame(rows, "license string, pairs array<struct<a:string,b:string>>, need int, most int, rare int")
+    known = known.selectExpr("license", "transform(pairs, p -> xxhash64(p.a, p.b)) as template", "need", "most", "rare")
+    return known.withColumn("rare", F.expr("slice(template, 1, rare)"))
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
-    """One row for each passage that is a licence notice.
+    """One row for each licence notice.
 
-    Rows are ``doc_id``, ``passage`` (its number: lines first, then blocks of several
-    lines set apart by empty ones), ``license``, ``dice`` and ``notice`` (the text as it
-    stands).  Of equally similar licences the first by name counts.  A passage much
-    longer than a notice is none, even if it repeats one.  Null and empty texts have no
-    passages; rows that repeat with their ``doc_id`` are searched as one document.
+    Rows are ``doc_id``, ``passage`` (how many words stand before it), ``license``,
+    ``dice`` and ``notice`` (the text as it stands).  Where similar stretches overlap,
+    the one that shares most word pairs with its template counts, then the most similar,
+    then the first licence by name.  Null and empty texts have no notices; rows that
+    repeat with their ``doc_id`` are searched as one document.
     """
-    texts = [(name, text) for name, own in templates.items() for text in own]
-    known = docs.sparkSession.createDataFrame(texts, "license string, template string")
-    known = known.selectExpr("license", f"{_words('template')} as words").selectExpr("license", f"{_pairs('words')} as template", "size(words) - 1 as t")
-    # Sets of t and n pairs reach the wanted coefficient only if n is from t * least to
-    # t / least, so a template is listed under each such n and joined on it.
+    # If 2 * shared / (own + t) reaches the wanted coefficient, shared is at least t * least
+    # and own at most t / least.
     least = min_dice / (2 - min_dice)
-    by_size = known.selectExpr("license", "template", f"explode(sequence(int(ceil(t * {least})), int(floor(t / {least})))) as n")
-    few, many = by_size.agg(F.min("n"), F.max("n")).first()
-
-    blocks = "filter(split(text, '\\n[ \\t\\r]*\\n'), b -> instr(trim('\n' from b), '\n') > 0)"
-    passages = docs.selectExpr("doc_id", f"posexplode(concat(split(text, '\n'), {blocks})) as (passage, notice)")
-    passages = passages.selectExpr("*", f"{_words('notice')} as words").selectExpr("*", "size(words) - 1 as n").where(F.col("n").between(few, many))
-    both = passages.selectExpr("doc_id", "passage", "notice", "n", f"{_pairs('words')} as pairs").join(F.broadcast(by_size), "n")
-    dice = "2 * size(array_intersect(pairs, template)) / (size(pairs) + size(template))"
-    similar = both.selectExpr("doc_id", "passage", "notice", "license", f"{dice} as dice").where(F.col("dice") >= min_dice)
-    best = similar.groupBy("doc_id", "passage", "notice").agg(F.min(F.struct(-F.col("dice"), "license")).alias("best"))
-    return best.selectExpr("doc_id", "passage", "best.license", "-best.col1 as dice", "notice")
+    known = _known(docs, templates, least)
+    rare = sorted({h for row in known.select("rare").collect() for h in row["rare"]})
+    listed = f"array({', '.join(f'{h}L' for h in rare)})"
+    own = docs.selectExpr("doc_id", "text", f"{_pairs('text')} as pairs").selectExpr("*", f"array_intersect(pairs, {listed}) as hits")
+    similar = "size(pairs) >= need and (size(rare) = 0 or arrays_overlap(hits, rare)) and size(array_intersect(template, pairs)) >= need"
+    both = own.join(F.broadcast(known), F.expr(similar)).drop("hits", "rare")
+
+    # Places of shared pairs; from each start of a run of them, the ends of runs not too far on.
+    at = "filter(transform(pairs, (p, i) -> if(array_contains(template, p), i, -1)), i -> i >= 0)"
+    starts = "filter(sequence(0, size(at) - need), k -> (k = 0 or at[greatest(k - 1, 0)] < at[k] - 1) and at[k + need - 1] - at[k] < most)"
+    ends = "filter(sequence(k + need - 1, least(size(at), k + most) - 1), m -> (m = size(at) - 1 or at[least(m + 1, size(at) - 1)] > at[m] + 1) and at[m] - at[k] < most)"
+    stretches = f"flatten(transform({starts}, k -> transform({ends}, m -> struct(at[k] as start, at[m] as stop))))"
+    measured = "struct(s.start, s.stop, size(own) as n, size(array_intersect(template, own)) as shared)"
+    measured = _let("own", "array_distinct(slice(pairs, s.start + 1, s.stop - s.start + 1))", measured)
+    similar = f"filter(transform({_let('at', at, stretches)}, s -> {measured}), s -> 2 * s.shared / (s.n + size(template)) >= {min_dice})"
+    found = both.selectExpr("doc_id", "text", "license", "size(template) as t", f"inline({similar})").withColumn("dice", F.expr("2 * shared / (n + t)"))
+    tokens = f"regexp_extract_all(text, '[\\\\p{{L}}\\\\p{{N}}]+{OTHER}*', 0)"
+    found = found.selectExpr("*", f"start - int(text rlike '^{OTHER}') as passage", f"{tokens} as tokens")
+    notice = "regexp_replace(array_join(slice(tokens, passage + 1, stop - start + 2), ''), '\\\\s[^\\\\p{L}\\\\p{N}]*$', '')"
+    found = found.selectExpr("doc_id", "xxhash64(text) as version", f"struct(-shared as shared, -dice as dice, license, start, stop, passage, {notice} as notice) as s")
+
+    # Overlapping stretches are grouped, then the best are taken as long as they are apart.
+    before = Window.partitionBy("doc_id", "version").orderBy("s.start", "s.stop")
+    found = found.withColumn("reached", F.max("s.stop").over(before.rowsBetween(Window.unboundedPreceding, -1)))
+    found = found.withColumn("part", F.sum(F.expr("int(coalesce(s.start > reached, true))")).over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    found = found.groupBy("doc_id", "version", "part").agg(F.array_sort(F.collect_set("s")).alias("all"))
+    apart = "if(exists(kept, k -> k.start <= s.stop and s.start <= k.stop), kept, concat(kept, array(s)))"
+    kept = found.selectExpr("doc_id", f"inline(aggregate(all, slice(all, 1, 1), (kept, s) -> {apart}))")
+    return kept.selectExpr("doc_id", "passage", "license", "-dice as dice", "notice")
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
