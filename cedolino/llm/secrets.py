@@ -11,7 +11,7 @@ findings set apart from training.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]{0,40}[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
 
 SHOWN, AROUND = 40, 12  # characters of a candidate and of the text on either side that are seen
-SAMPLED_DOCS = 20_000  # documents that training examples come from, about
+SAMPLED_DOCS = 20_000  # documents that examples of other strings come from, about
 MAX_EXAMPLES = 3_000  # of each label
 MIN_RECALL = 0.98
 
@@ -110,32 +110,36 @@ class CharNetwork:
 
 
 def training_examples(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Views and labels from about SAMPLED_DOCS documents, at most MAX_EXAMPLES of each label."""
-    share = min(1.0, SAMPLED_DOCS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(share * 1_000_003)).select("text")
+    """Views and labels, at most MAX_EXAMPLES of each label.
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            views, labels = [], []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                known = known_secrets(text)
-                for start, end, kind in known:
-                    if kind == 0:  # only the secret itself is looked at
-                        start = ASSIGN.match(text, start).start(2)
-                    views.append(view(text, start, end))
-                    views.append(view("\0" * start + text[start:], start, end))
-                    labels += [1, 1]
-                # Ordinary words, and strings with digits or signs in them that are no finding.
-                others = candidates(text, known) + [m.span() for m in re.finditer(r"[^\s]{8,}", text[:2000])][:3]
-                for start, end in others:
-                    if not any(start < e and s < end for s, e, _ in known):
-                        views.append(view(text, start, end))
-                        labels.append(0)
-            yield pa.RecordBatch.from_arrays([pa.array(views, pa.binary()), pa.array(labels, pa.int32())], ["view", "label"])
-
-    found = sample.mapInArrow(label, "view binary, label int")
-    rows = [r for wanted in (0, 1) for r in found.where(F.col("label") == wanted).orderBy(F.xxhash64("view"), "view").limit(MAX_EXAMPLES).collect()]
+    Findings may be rare, so they come from all documents; other strings from about SAMPLED_DOCS.
+    """
+    share = min(1.0, SAMPLED_DOCS / max(1, docs.count()))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(share * 1_000_003))
+
+    def findings(text: str) -> Iterator[bytes]:
+        for start, end, kind in known_secrets(text):
+            if kind == 0:  # only the secret itself is looked at
+                start = ASSIGN.match(text, start).start(2)
+            yield view(text, start, end)
+            yield view("\0" * start + text[start:], start, end)
+
+    def others(text: str) -> Iterator[bytes]:
+        known = known_secrets(text)
+        # Ordinary words, and strings with digits or signs in them that are no finding.
+        for start, end in candidates(text, known) + [m.span() for m in re.finditer(r"[^\s]{8,}", text[:2000])][:3]:
+            if not any(start < e and s < end for s, e, _ in known):
+                yield view(text, start, end)
+
+    def examples(docs: DataFrame, views: Callable[[str], Iterator[bytes]], label: int) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [v for text in batch["text"] for v in views(text.as_py() or "")]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array([label] * len(found), pa.int32())], ["view", "label"])
+
+        return docs.select("text").mapInArrow(find, "view binary, label int").orderBy(F.xxhash64("view"), "view").limit(MAX_EXAMPLES)
+
+    rows = examples(sample, others, 0).collect() + examples(docs, findings, 1).collect()
     views = np.frombuffer(b"".join(r["view"] for r in rows), np.uint8).reshape(len(rows), SHOWN + 2 * AROUND)
     return views.astype(np.int64), np.array([r["label"] for r in rows])
 

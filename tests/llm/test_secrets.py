@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from cedolino.llm import secrets
 from cedolino.llm.secrets import CharNetwork, document_secrets, find_secrets, fit, view
 from tests.llm.corpora import odd_texts, rows, sentence, table
 
@@ -46,6 +47,13 @@ def test_network_finds_unannounced_secrets_and_spares_text(spark):
     assert sum(found[:50]) >= 45 and sum(found[50:]) <= 2
 
 
+def test_network_learns_from_rare_findings(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "SAMPLED_DOCS", 40)
+    rng = random.Random(5)
+    texts = [f"{sentence(rng, 20)} chapter-{i}-of-book" + (f" password=a1b2c3{i}" if i % 25 == 0 else "") for i in range(500)]
+    assert fit(table(spark, texts)) is not None
+
+
 def test_views_have_one_size():
     assert {len(view("é" * 5 + "x" * n, 5, 5 + n)) for n in (1, 40, 90)} == {64}
     assert len(CharNetwork.new(np.random.default_rng(0)).probabilities(np.empty((0, 64), np.int64))) == 0
