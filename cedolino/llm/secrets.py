@@ -10,6 +10,7 @@ findings set apart from training.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cedolino.llm.tables import documents
 
+LOG = logging.getLogger(__name__)
 KINDS = ["assign", "access", "hex", "model"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -66,6 +68,7 @@ class CharNetwork:
     weights: np.ndarray
     offset: float
     threshold: float = 0.5
+    precision: float | None = None  # share of secrets among the held-out strings that reach the threshold
 
     @classmethod
     def new(cls, rng: np.random.Generator, width: int = 4, number: int = 24) -> CharNetwork:
@@ -106,7 +109,9 @@ class CharNetwork:
             error = 1 / (1 + np.exp(-(scale * logits + shift))) - labels
             scale, shift = scale - 0.05 * float((error * logits).mean()), shift - 0.05 * float(error.mean())
         self.weights, self.offset = self.weights * scale, self.offset * scale + shift
-        self.threshold = max(0.5, float(np.quantile(self.probabilities(views[labels == 1]), 1 - min_recall, method="lower")))
+        p = self.probabilities(views)
+        self.threshold = float(np.quantile(p[labels == 1], 1 - min_recall, method="lower"))
+        self.precision = float(labels[p >= self.threshold].mean())
 
 
 def training_examples(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -155,6 +160,7 @@ def fit(docs: DataFrame, min_recall: float = MIN_RECALL, seed: int = 7) -> CharN
     network = CharNetwork.new(rng)
     network.train(views[used], labels[used], rng)
     network.calibrate(views[held], labels[held], min_recall)
+    LOG.info("Secrets are reported from probability %.3f on, with a precision of %.3f", network.threshold, network.precision)
     return network
 
 

@@ -54,6 +54,15 @@ def test_network_learns_from_rare_findings(spark, monkeypatch):
     assert fit(table(spark, texts)) is not None
 
 
+def test_threshold_keeps_the_wanted_recall_when_secrets_look_like_words():
+    rng = np.random.default_rng(2)
+    views, labels = rng.integers(97, 123, (2000, 64)), np.arange(2000) % 5 == 0
+    network = CharNetwork.new(rng)
+    network.calibrate(views, labels.astype(int), 0.98)
+    reached = network.probabilities(views) >= network.threshold
+    assert reached[labels].mean() >= 0.98 and network.precision == labels[reached].mean()
+
+
 def test_views_have_one_size():
     assert {len(view("é" * 5 + "x" * n, 5, 5 + n)) for n in (1, 40, 90)} == {64}
     assert len(CharNetwork.new(np.random.default_rng(0)).probabilities(np.empty((0, 64), np.int64))) == 0
