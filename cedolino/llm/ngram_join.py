@@ -76,9 +76,7 @@ def _bucket_count(size: int, percent: int) -> tuple[int, int]:
     """How many buckets sets of a class need, and how many may be empty before those count too.
 
     Similar sets of up to ``size`` n-grams differ in at most ``differ`` of them, and each
-    spoils one bucket, so one bucket more is always enough.  Several usually fall in the
-    same bucket, so large sets need far fewer: as many as leave a chance of e^-20, two in
-    a billion, that the least similar pair has no full bucket in common.
+    spoils one bucket, so one bucket more is always enough.
     """
     differ = 2 * size * (100 - percent) // (100 + percent)
     if not differ:
@@ -86,10 +84,6 @@ def _bucket_count(size: int, percent: int) -> tuple[int, int]:
     common = size * 5 // 7 * percent // 100  # n-grams that the smallest similar pair shares
     # Some agreeing bucket must have content: twice the expected number of empty ones is added.
     spare = 2 + int(2 * (differ + 1) * np.exp(-common / (differ + 1)))
-    for count in range(2, differ + 1 + spare):
-        agrees = (1 - 1 / count) ** differ * (1 - (1 - 1 / count) ** common)
-        if count * np.log1p(-agrees) < -20:
-            return count, count
     return differ + 1 + spare, spare
 
 

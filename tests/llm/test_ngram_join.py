@@ -83,3 +83,9 @@ def test_similar_sets_have_an_equal_bucket():
             both = len(np.intersect1d(whole, other))
             if 100 * both >= 90 * (len(whole) + len(other) - both) and both < max(len(whole), len(other)):
                 assert len(np.intersect1d(ngram_join.bucket_hashes(whole), ngram_join.bucket_hashes(other)))
+
+
+def test_more_buckets_than_differences():
+    for size in [20, 113, 1000, 20_000]:
+        count, empty_allowed = ngram_join._bucket_count(size, 90)
+        assert count - empty_allowed > 2 * size * 10 // 190
