@@ -51,10 +51,12 @@ def bucket_hashes(ngrams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Hashes of bucket contents, of which any two similar but different sets have one in common.
 
     The number of buckets follows the size of the larger set, by classes; a set that
-    may be the smaller one is also dealt for the class above.
+    may be the smaller one is also dealt for all classes that the larger may be in.
     """
     found = [np.empty(0, np.uint64)]
-    largest = {_size_class(len(ngrams)), _size_class(len(ngrams) * 100 // percent)} if len(ngrams) else ()
+    largest = [_size_class(len(ngrams))] if len(ngrams) else []
+    while largest and largest[-1] < len(ngrams) * 100 // percent:
+        largest.append(largest[-1] * 7 // 5)
     for size in largest:
         count, empty_allowed = _bucket_count(size, percent)
         if not count:

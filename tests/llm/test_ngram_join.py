@@ -89,3 +89,8 @@ def test_more_buckets_than_differences():
     for size in [20, 113, 1000, 20_000]:
         count, empty_allowed = ngram_join._bucket_count(size, 90)
         assert count - empty_allowed > 2 * size * 10 // 190
+
+
+def test_sets_of_distant_sizes_have_an_equal_bucket():
+    whole = np.random.default_rng(3).integers(0, 2**64, 130, np.uint64)
+    assert len(np.intersect1d(ngram_join.bucket_hashes(whole, 50), ngram_join.bucket_hashes(whole[:100], 50)))
