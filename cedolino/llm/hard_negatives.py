@@ -23,10 +23,10 @@ from cedolino.llm.tables import stored
 from cedolino.session import run_dir
 
 BLOCK_ROWS = 2048
-BLOCKS_PER_GROUP = 8  # whose anchors are searched for together, or that a task may read
+GROUP_ROWS = 16_384  # whose anchors are searched for together, or that a task may read
 CELL_BITS = 4
 MOST = 1 << 27  # greatest size of an integer component, so that scores fit 64 bits
-BLOCKS = "path string, place int, home long, low binary, high binary, anchors array<struct<anchor_id:long,label:long,vector:binary>>"
+BLOCKS = "path string, part long, place int, n_rows long, low binary, high binary, anchors array<struct<anchor_id:long,label:long,vector:binary>>"
 FOUND = "anchor_id long, positive_id long, vec_id long, score long"
 
 
@@ -75,18 +75,21 @@ def write_blocks(vectors: DataFrame) -> DataFrame:
                 own = matrix(block["vector"].combine_chunks(), width)
                 writer.write_table(pa.table([block["vec_id"], block["label"], *own.T], schema=schema), BLOCK_ROWS)
                 anchors = [{"anchor_id": block["vec_id"][i].as_py(), "label": block["label"][i].as_py(), "vector": own[i].tobytes()} for i in np.flatnonzero(block["anchor"])]
-                home = (task.partitionId() << 32) + place // BLOCKS_PER_GROUP
-                blocks.append({"path": path, "place": place, "home": home, "low": own.min(axis=0).tobytes(), "high": own.max(axis=0).tobytes(), "anchors": anchors})
+                blocks.append({"path": path, "part": task.partitionId(), "place": place, "n_rows": len(block), "low": own.min(axis=0).tobytes(), "high": own.max(axis=0).tobytes(), "anchors": anchors})
         yield pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
 
     keyed = vectors.mapInArrow(place, "vec_id long, label long, vector array<long>, anchor boolean, key binary")
     ordered = keyed.repartitionByRange("key", "vec_id").sortWithinPartitions("key", "vec_id")
-    return stored(ordered.select("vec_id", "label", "vector", "anchor").mapInArrow(write, BLOCKS), "blocks").withColumn("folder", F.lit(folder))
+    blocks = stored(ordered.select("vec_id", "label", "vector", "anchor").mapInArrow(write, BLOCKS), "blocks")
+    # Small files that follow each other on the curve make a group together, large ones several.
+    files, rows = blocks.agg(F.countDistinct("path"), F.sum("n_rows")).first()
+    home = F.expr(f"part div {max(1, GROUP_ROWS * files // (rows or 1))} * {1 << 32} + place div {max(1, GROUP_ROWS // BLOCK_ROWS)}")
+    return blocks.withColumn("home", home).withColumn("folder", F.lit(folder))
 
 
 SORTED = pa.schema([("vec_id", pa.int64()), ("label", pa.int64()), ("vector", pa.list_(pa.int64())), ("anchor", pa.bool_())])
 ANCHORS = pa.list_(pa.struct([("anchor_id", pa.int64()), ("label", pa.int64()), ("vector", pa.binary())]))
-BLOCK_SCHEMA = pa.schema([("path", pa.string()), ("place", pa.int32()), ("home", pa.int64()), ("low", pa.binary()), ("high", pa.binary()), ("anchors", ANCHORS)])
+BLOCK_SCHEMA = pa.schema([("path", pa.string()), ("part", pa.int64()), ("place", pa.int32()), ("n_rows", pa.int64()), ("low", pa.binary()), ("high", pa.binary()), ("anchors", ANCHORS)])
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:

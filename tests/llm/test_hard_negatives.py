@@ -34,6 +34,7 @@ def mined(spark, rows, every):
 
 def test_negatives_match_scoring_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(hard_negatives, "GROUP_ROWS", 64)
     rng = np.random.default_rng(4)
     centres = rng.normal(0, 0.4, (6, 8))
     rows = [(i, (centres[i % 6] + rng.normal(0, 0.1, 8)).tolist(), int(rng.integers(4))) for i in range(400)]
