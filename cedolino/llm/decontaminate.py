@@ -76,7 +76,7 @@ class Hits:
                 ends = np.cumsum([len(w) + 1 for w in words(self.text)])
             last = int(np.searchsorted(ends, end))
             self.hit[last - n + 1 : last + 1] = True
-            self.item_ids |= ids
+            self.item_ids |= ids - {None}
 
     def spans(self) -> list[dict[str, int]]:
         """Where each run of hit words lies in the original text."""
@@ -93,7 +93,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     Rows are ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of an
     item's window), ``item_ids`` (as strings, sorted) and ``spans`` (where the hit
     words lie in the original text).  Null text has no words; repeated rows are
-    each judged.
+    each judged.  Items with a null ``item_id`` are found too, but not listed.
     """
     lots = _item_lots(benchmark)
 
@@ -112,12 +112,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs``, all columns, without the documents that quote any benchmark item."""
+    """``docs``, all columns, without the documents that quote any benchmark item.
+
+    Documents with null or empty text stay, and repeated rows share one fate.
+    """
     lots = _item_lots(benchmark)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in _scanned(batches, lots, window):
-            yield batch.filter(pa.array([not h.item_ids for h in found], pa.bool_()))
+            yield batch.filter(pa.array([not h.hit.any() for h in found], pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
 

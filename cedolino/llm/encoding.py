@@ -35,13 +35,12 @@ class TextEncoder(dict):
 
     Made for two kinds of tokenizer: byte-level ones that keep white space as part
     of the next word, and lower-casing ones that drop it.  Strings of special
-    tokens in a text are encoded as ordinary text.
+    tokens in a text become these tokens, as the library does by default.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.keeps_space = isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)

@@ -28,13 +28,14 @@ def expected(text, items):
                 if words[at : at + n] == w[i : i + n]:
                     hit |= set(range(at, at + n))
                     found.add(str(item_id))
+    found.discard("None")
     return len(words), len(hit), sorted(found)
 
 
 @pytest.mark.parametrize("lot_chars", [400_000, 60])
 def test_hits_match_comparing_all_windows(spark, monkeypatch, lot_chars):
     monkeypatch.setattr(decontaminate, "MAX_ITEM_CHARS", lot_chars)
-    items = [(1, ITEM), (2, "two words"), (10, ITEM.upper() + " today"), (3, None), (4, "..."), (5, "a"), (2, "two words")]
+    items = [(1, ITEM), (2, "two words"), (10, ITEM.upper() + " today"), (3, None), (4, "..."), (5, "a"), (2, "two words"), (None, "atwo"), (None, "two words")]
     cut = " ".join(ITEM.split()[2:12])
     texts = [*odd_texts(), f"so: {cut}!", cut.replace(" ", " - "), " ".join(ITEM.split()[:9]), "Two,words two words", "atwo words", ITEM + ITEM, ITEM + " " + ITEM]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
@@ -46,7 +47,7 @@ def test_hits_match_comparing_all_windows(spark, monkeypatch, lot_chars):
         assert len(quoted) == row["n_hit"]
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert [r["doc_id"] for r in rows(clean)] == [r["doc_id"] for r in got if not r["item_ids"]]
+    assert [r["doc_id"] for r in rows(clean)] == [r["doc_id"] for r in got if not r["n_hit"]]
 
 
 def test_empty_benchmark_and_empty_table(spark):

@@ -12,16 +12,14 @@ from tokenizers import Tokenizer
 
 from cedolino.llm import token_files
 from cedolino.llm.encoding import default_tokenizer, encoder
-from cedolino.llm.packing import pack, plan_places, token_pieces
+from cedolino.llm.packing import pack, packed_documents, plan_places, token_pieces
 from tests.llm.corpora import odd_texts, rows, table
 
 BYTE, WORD = default_tokenizer("byte_bpe_50k.json"), default_tokenizer("word_bpe_49k.json")
 
 
 def plain_ids(path: str, text: str | None) -> list[int]:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture()
@@ -35,7 +33,7 @@ def several_tasks(spark):
 
 @pytest.mark.parametrize("path", [BYTE, WORD])
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from(["the", "The", "don't", "'s", " ", "  ", "\n", "\t", "\x1c", " ", ",", ".", "..", "_", "9", "42", "é", "é", "́", "ß", "Σ", "中", "🙂", "<|endoftext|>", "(a)"]) | st.text(max_size=3)).map("".join))
+@given(st.lists(st.sampled_from(["the", "The", "don't", "'s", " ", "  ", "\n", "\t", "\x1c", " ", ",", ".", "..", "_", "9", "42", "é", "é", "́", "ß", "Σ", "中", "🙂", "<|endoftext|>", "<|startoftext|>", "(a)"]) | st.text(max_size=3)).map("".join))
 def test_word_by_word_ids_equal_those_of_the_whole_text(path, text):
     assert encoder(path).ids(text).tolist() == plain_ids(path, text)
 
@@ -108,5 +106,18 @@ def test_plan_is_best_fit_of_single_pieces(counts):
     assert len({sequence for sequence, _, _ in places}) == len(space)
 
 
+def test_special_tokens_and_digests_of_registered_jobs(spark, scratch):
+    texts = [*odd_texts(), "a <|endoftext|> b<|endoftext|>", None]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    start = 0
+    for row, text in zip(rows(token_files.token_places(spark, scratch)), texts, strict=True):
+        ids = np.array([*plain_ids(BYTE, text), 0], "<u4")
+        assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    for row in rows(packed_documents(spark, scratch)):
+        ids = np.array([*plain_ids(WORD, texts[row["doc_id"] - 3]), 1], "<u4")[row["start"] : row["start"] + 4096]
+        assert (row["length"], row["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_default_tokenizer_folder():
     assert os.path.dirname(BYTE) == os.environ["TOKENIZER_DIR"].rstrip("/")
