@@ -8,15 +8,14 @@ is not part of it.
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
 from cedolino.catalog import JOBS, run_job
+from cedolino.config import day
 from cedolino.session import RECOMMENDED
 
-
 PARAMETERS = {
     "start": "first day of the period",
     "end": "day after the period",
@@ -25,16 +24,6 @@ PARAMETERS = {
 }
 
 
-def day(text: str) -> str:
-    """A day given as ``YYYY-MM-DD``, or as ``M/D/YY`` in 2000-2099, in the first form."""
-    if "/" in text:
-        month, of_month, year = map(int, text.split("/"))
-        if not 0 <= year <= 99:
-            raise ValueError(text)
-        return dt.date(2000 + year, month, of_month).isoformat()
-    return dt.date.fromisoformat(text).isoformat()
-
-
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="cedolino", description=__doc__)
     ap.add_argument("job", choices=sorted(JOBS))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cedolino.plans import accounting, analytics, issuing, redeeming, reports
+from cedolino.plans import accounting, analytics, closing, exports, issuing, redeeming, reports
 from cedolino.streaming import ledger_streams, scan_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -19,6 +19,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "unmatched_payments": reports.unmatched_payments,
     "merchant_payout": reports.merchant_payout,
     "register_corrections": reports.register_corrections,
+    # exported searches
+    "import_ledger_pages": exports.import_ledger_pages,
+    "refused_pages": exports.refused_pages,
+    "export_coverage": exports.export_coverage,
+    "close_period": closing.close_period,
     # issuing
     "load_tariffs": issuing.load_tariffs,
     "load_roster": issuing.load_roster,
@@ -32,7 +37,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "attach_merchants": issuing.attach_merchants,
     "render_policies": issuing.render_policies,
     "issue_vouchers": issuing.issue_vouchers,
+    "assign_accounts": issuing.assign_accounts,
     "issue_programme": issuing.issue_programme,
+    "issue_programme_outputs": issuing.issue_programme_outputs,
     # redeeming and audits
     "to_micro": redeeming.to_micro,
     "validate_requests": redeeming.validate_requests,
@@ -40,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "decode_payloads": redeeming.decode_payloads,
     "build_payments": redeeming.build_payments,
     "refused_scans": redeeming.refused_scans,
+    "forged_vouchers": redeeming.forged_vouchers,
     "scan_policies": redeeming.scan_policies,
     "policy_verdict": redeeming.policy_verdict,
     "probe_payments": redeeming.probe_payments,
@@ -58,6 +66,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "confirmation_status": accounting.confirmation_status,
     "batch_cutoff": accounting.batch_cutoff,
     "resume_funding": accounting.resume_funding,
+    "write_resume_run": accounting.resume_run,
+    "trace_payments": accounting.trace_payments,
     "remaining_entitlement": accounting.remaining_entitlement,
     "dormant_vouchers": accounting.dormant_vouchers,
     "suspected_double_payments": accounting.suspected_double_payments,

@@ -17,6 +17,8 @@ FUNDING_EXTRA = RESERVE + FEE_ALLOWANCE  # 110,000 added to each grant
 
 # Flat fee used for funding transfers and written into voucher payloads.
 FLAT_FEE = 1_000
+# Note written on the transfers that fund students.
+FUNDING_NOTE = "Initial funding transfer"
 # Activation transfer sent to every approved bookshop.
 MERCHANT_ACTIVATION = 110_000
 # Largest fee a voucher policy accepts.
@@ -37,12 +39,24 @@ YEAR_END = "2027-07-01"
 CORRECTIONS_CUTOFF = "2026-10-05 00:00:00"
 DORMANT_AS_OF = "2026-12-01"
 
+# A payment follows the scan behind it within this many seconds.
+TRACE_SECONDS = 600
 # Double payment window, seconds.
 DOUBLE_PAYMENT_WINDOW = 600
 # A ledger row landing more than this many seconds after its round is late.
 LATE_LANDING = 86_400
 
 
+def day(text: str) -> str:
+    """A day given as ``YYYY-MM-DD``, or as ``M/D/YY`` in 2000-2099, in the first form."""
+    if "/" in text:
+        month, of_month, year = map(int, text.split("/"))
+        if not 0 <= year <= 99:
+            raise ValueError(text)
+        return _dt.date(2000 + year, month, of_month).isoformat()
+    return _dt.date.fromisoformat(text).isoformat()
+
+
 def epoch_seconds(value: str) -> int:
     """``'YYYY-MM-DD'`` or ``'YYYY-MM-DD HH:MM:SS'`` in UTC to epoch seconds."""
     fmt = "%Y-%m-%d %H:%M:%S" if " " in value else "%Y-%m-%d"

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cedolino.config import FLAT_FEE, PAYLOAD_AMOUNT
+from cedolino.functions.json_text import whole_json
 
 # Complete base64 text: groups of four, with optional '=' padding at the end.
 _B64_URL = r"^(?:[A-Za-z0-9_-]{4})*(?:[A-Za-z0-9_-]{2}==|[A-Za-z0-9_-]{3}=)?\z"
@@ -65,19 +66,6 @@ def _is_json_string(v: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING", F.lit(False))
 
 
-def _whole_json(text: Column) -> Column:
-    """The one JSON value that makes up all of ``text``, else null.
-
-    Parsing ignores what follows a value, so the text is parsed as the only
-    element of an array and as the value of an object: no text but a single
-    value fits both.
-    """
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"w":'), text, F.lit("}")))
-    alone = member.isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
-
-
 def _not_b64(c: Column) -> Column:
     return c.isNotNull() & ~is_b64_url(c)
 
@@ -112,7 +100,7 @@ def with_decoded_payload(df: DataFrame, payload: str = "payload", out: str = "d"
     )
     s3 = s2.select(
         *cols, "_n", "_address", "_fee_text", "_blob_ok",
-        F.when(F.is_valid_utf8("_text"), _whole_json(F.col("_text"))).alias("_v"),
+        F.when(F.is_valid_utf8("_text"), whole_json(F.col("_text"))).alias("_v"),
     )
     v = F.col("_v")
     s4 = s3.select(

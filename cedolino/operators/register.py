@@ -64,6 +64,11 @@ def register_rows(
     """
     cols = tuple(dict.fromkeys(("round_time", "sender", "receiver", "amount", *extra)))
     pays = merchant_payments(ledger, merchants, submissions, in_period(start, end), cols)
+    return with_roster_lines(pays, student_accounts, roster, school_year, extra)
+
+
+def with_roster_lines(pays: DataFrame, student_accounts: DataFrame, roster: DataFrame, school_year: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Payments paired with every roster line of the year of the students whose current address sent them."""
     owners = current_addresses(student_accounts).select("student_id", F.col("address").alias("sender"))
     lines = roster.where(F.col("school_year") == school_year).select(
         "school_year", "student_id", "grade", "school_code"

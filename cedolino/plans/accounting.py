@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from cedolino import config
 from cedolino.functions.dates import epoch_day, whole_seconds_between
+from cedolino.functions.money import to_micro
+from cedolino.functions.payloads import with_decoded_payload
 from cedolino.operators import issuing as issuing_ops
+from cedolino.operators.asof import latest_before
 from cedolino.operators.balances import balances, running
 from cedolino.operators.confirm import confirmation
 from cedolino.operators.ledger import payments
@@ -16,9 +19,10 @@ from cedolino.operators.numbering import number_rows
 from cedolino.operators.ordered import with_previous
 from cedolino.operators.parties import council, current_addresses, merchant_addresses
 from cedolino.operators.policy import apply_policy
+from cedolino.operators.scans import distinct_scans
 from cedolino.operators.settle import settle
 from cedolino.operators.vouchers import valid_policies
-from cedolino.plans.issuing import student_funding
+from cedolino.plans.issuing import council_address, student_funding
 from cedolino.plans.redeeming import _requests
 from cedolino.sources.tables import Tables
 
@@ -141,13 +145,59 @@ def resume_funding(spark: SparkSession, tables: str, school_year: int = config.S
     )
 
 
-def write_resume_run(owed: DataFrame, path: str, batch_id: str) -> None:
-    """Write owed instructions as a new funding run, numbered 1.. in student order.
+def resume_run(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR, batch_id: str | None = None) -> DataFrame:
+    """The funding instructions still owed as one new run, numbered from 1 in roster order.
 
-    Rerunning after the transfers land lists none of them again.
+    By default the run is named after the greatest earlier one, so that it differs from all of them
+    and a repeated call before the transfers are made gives the same run again.
     """
-    run = number_rows(owed, ["student_id"], "seq").withColumn("batch_id", F.lit(batch_id))
-    run.write.mode("overwrite").parquet(path)
+    t = Tables(spark, tables)
+    if batch_id is None:
+        batch_id = f"{t.submissions.agg(F.max('batch_id')).first()[0] or 'run'}-resumed"
+    first = issuing_ops.current_roster(t.roster.where(F.col("school_year") == school_year)).select("student_id", "first_line")
+    owed = resume_funding(spark, tables, school_year).join(first, "student_id")
+    return number_rows(owed, ["first_line"], "seq").select(
+        F.lit(batch_id).alias("batch_id"),
+        "seq",
+        "student_id",
+        council_address(t).alias("sender"),
+        "receiver",
+        "amount",
+        "fee",
+        F.lit(config.FUNDING_NOTE).alias("note"),
+    )
+
+
+def write_resume_run(run: DataFrame, path: str) -> None:
+    """Add a run to the table of transfers at ``path``, in a folder of its own.
+
+    Earlier runs stay as they are; the same run written again replaces itself.
+    """
+    run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def trace_payments(spark: SparkSession, tables: str, seconds: int = config.TRACE_SECONDS) -> DataFrame:
+    """Each terminal payment with its confirmation status and the voucher scan behind it.
+
+    A scan fits if it shows the paying voucher at the paid shop with the paid amount, at most
+    ``seconds`` before the payment was submitted; the latest such scan counts, and one scan may serve
+    several payments.  A payment that no scan explains has no ``scan_id``.
+    """
+    t = Tables(spark, tables)
+    payments = confirmation(t.submissions, t.ledger.select("txn_id", "round")).where(F.col("origin") == "terminal")
+    scans = with_decoded_payload(distinct_scans(t.scans))
+    events = scans.select(
+        F.when(F.col("d.error").isNull(), F.col("d.address")).alias("sender"),
+        F.col("merchant").alias("receiver"),
+        to_micro(F.col("amount_text")).alias("amount"),
+        F.col("scanned_at").alias("at"),
+        "scan_id",
+        "terminal_id",
+    )
+    asked = payments.select("txn_id", "sender", "receiver", "amount", "status", F.col("submitted_at").alias("at"))
+    traced = latest_before(asked, events, ["sender", "receiver", "amount"], "scan_id", seconds, "scan")
+    delay = F.floor((F.unix_micros("at") - F.unix_micros("scan.at")) / F.lit(1_000_000)).cast("bigint")
+    return traced.select("txn_id", "sender", "receiver", "amount", "status", "scan.scan_id", "scan.terminal_id", delay.alias("delay"))
 
 
 def remaining_entitlement(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:

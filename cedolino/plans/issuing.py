@@ -3,14 +3,18 @@ policies and voucher payloads for a school year."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cedolino import config
-from cedolino.functions.policy_text import policy_path, render_policy
+from cedolino.functions.policy_text import parse_policy, policy_path, render_policy
 from cedolino.operators import issuing as ops
+from cedolino.operators.numbering import assign_accounts as number_assign
 from cedolino.operators.parties import council, merchant_addresses
 from cedolino.operators.vouchers import voucher_payloads
+from cedolino.session import run_dir
 from cedolino.sources.sinks import write_csv
 from cedolino.sources.tables import Tables
 
@@ -145,9 +149,9 @@ def council_address(t: Tables):
     return council(t.submissions).agg(F.min("address")).scalar()
 
 
-def _student_transfers(t: Tables, school_year: int) -> DataFrame:
-    ent = ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year).where(F.col("status") == "ok")
-    return ent.select(
+def student_transfers(entitled: DataFrame, t: Tables) -> DataFrame:
+    """Funding instructions for the entitlements with status ``ok``."""
+    return entitled.where(F.col("status") == "ok").select(
         "student_id",
         "school_code",
         council_address(t).alias("sender"),
@@ -159,7 +163,7 @@ def _student_transfers(t: Tables, school_year: int) -> DataFrame:
 
 def student_funding(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:
     """One transfer instruction per entitled student: grant + 110,000 reserve and fee allowance."""
-    return _student_transfers(Tables(spark, tables), school_year)
+    return student_transfers(entitlements(spark, tables, school_year), Tables(spark, tables))
 
 
 def merchant_funding(spark: SparkSession, tables: str) -> DataFrame:
@@ -198,10 +202,13 @@ def attach_merchants(spark: SparkSession, tables: str, school_year: int = config
     The bookshop list is one sorted array shared by every row; it is built
     once from the merchant dimension as a scalar subquery.
     """
-    t = Tables(spark, tables)
-    ent = ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year).where(F.col("status") == "ok")
+    return with_merchants(entitlements(spark, tables, school_year), Tables(spark, tables))
+
+
+def with_merchants(entitled: DataFrame, t: Tables) -> DataFrame:
+    """Policy parameters for the entitlements with status ``ok``."""
     shops = merchant_addresses(t.merchants).agg(F.array_sort(F.collect_list("address"))).scalar()
-    return ent.select("address", shops.alias("receivers"), "cap")
+    return entitled.where(F.col("status") == "ok").select("address", shops.alias("receivers"), "cap")
 
 
 def render_policies(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:
@@ -215,13 +222,43 @@ def issue_vouchers(spark: SparkSession, tables: str) -> DataFrame:
     return voucher_payloads(Tables(spark, tables).signed_programs)
 
 
+def assign_accounts(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:
+    """Entitled students without an account, each with the next free address of the supplied pool.
+
+    Students come in the order in which the roster first lists them, addresses in that of the pool.
+    An address that any student has or had is not free.  Students for whom none is left have a null
+    ``address``.
+    """
+    t = Tables(spark, tables)
+    first = ops.current_roster(t.roster.where(F.col("school_year") == school_year)).select("student_id", "first_line")
+    waiting = entitlements(spark, tables, school_year).where(F.col("status") == "no_account").select("student_id").join(first, "student_id")
+    pool = t.address_pool.where(F.col("address").isNotNull()).groupBy("address").agg(F.min("line_no").alias("line_no"))
+    free = pool.join(t.student_accounts.select("address").distinct(), "address", "left_anti")
+    return number_assign(waiting, free, ["first_line"], ["line_no"]).select("student_id", "position", "address")
+
+
+def add_assigned_accounts(spark: SparkSession, assigned: DataFrame, directory: str, version: int, after: int) -> DataFrame:
+    """Add newly assigned addresses to the stored student directory, as lines after line ``after``.
+
+    Returns the directory.  Students left without an address are those whose ``address`` is null in
+    ``assigned``.
+    """
+    lines = assigned.where(F.col("address").isNotNull()).select(
+        (F.col("position") + after).alias("line_no"), "student_id", "address", F.current_timestamp().alias("created_at")
+    )
+    return upsert_directory_table(spark, directory, lines, version)
+
+
 def issue_programme(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:
     """Per-student outcome of the issuing run: status, funding amount and voucher state."""
-    t = Tables(spark, tables)
-    ent = ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year)
+    return outcomes(entitlements(spark, tables, school_year), Tables(spark, tables))
+
+
+def outcomes(entitled: DataFrame, t: Tables) -> DataFrame:
+    """What the issuing run gives each student of ``entitled``."""
     vouchers = voucher_payloads(t.signed_programs).select("address", F.col("status").alias("voucher_status"))
     ok = F.col("status") == "ok"
-    return ent.join(vouchers, "address", "left").select(
+    return entitled.join(vouchers, "address", "left").select(
         "student_id",
         "address",
         "status",
@@ -237,17 +274,67 @@ def run_issuing(spark: SparkSession, tables: str, out: str, school_year: int = c
     duplicates): ``entitlements`` and the funding instruction tables as
     Parquet, ``student_directory.csv`` and ``merchant_directory.csv`` with
     public columns only, ``policies`` (text keyed by address) and
-    ``vouchers`` (payload keyed by address).
+    ``vouchers`` (payload keyed by address).  Entitlements are worked out once;
+    all later outputs read the written ones.  Students who share an address share
+    one policy, with the greatest of their grants as cap.
     """
     t = Tables(spark, tables)
-    ent = ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year)
-    ent.write.mode("overwrite").parquet(f"{out}/entitlements")
+    found = entitlements(spark, tables, school_year)
+    found.write.mode("overwrite").parquet(f"{out}/entitlements")
+    entitled = spark.read.schema(found.schema).parquet(f"{out}/entitlements")
     write_student_directory(directory_from_lines(t.student_accounts), f"{out}/student_directory.csv")
     write_merchant_directory(merchant_directory(spark, tables), f"{out}/merchant_directory.csv")
-    render_policies(spark, tables, school_year).withColumn("path", policy_path(F.col("address"))).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/policies")
-    student_funding(spark, tables, school_year).write.mode("overwrite").parquet(f"{out}/student_funding")
+    caps = with_merchants(entitled, t).groupBy("address", "receivers").agg(F.max("cap").alias("cap"))
+    policies = caps.select("address", render_policy(F.col("address"), F.col("receivers"), F.col("cap")).alias("body"), policy_path(F.col("address")).alias("path"))
+    policies.write.mode("overwrite").parquet(f"{out}/policies")
+    student_transfers(entitled, t).write.mode("overwrite").parquet(f"{out}/student_funding")
     merchant_funding(spark, tables).write.mode("overwrite").parquet(f"{out}/merchant_funding")
     issue_vouchers(spark, tables).write.mode("overwrite").parquet(f"{out}/vouchers")
-    return issue_programme(spark, tables, school_year)
+    return outcomes(entitled, t)
+
+
+def issue_programme_outputs(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR, out: str | None = None) -> DataFrame:
+    """Run the issuing, read back all that it wrote, and name the outputs that contradict a student's outcome.
+
+    One row per student with the values found in the written files.  ``problems`` may hold
+    ``directory``, ``funding``, ``payload`` and ``policy``; it is empty but for ``policy`` where
+    students with different grants share an address.  Bookshops whose directory line or funding is
+    missing, surplus or different go to ``<out>/merchant_differences``.  By default ``out`` is a new
+    folder in the work folder.
+    """
+    t, out = Tables(spark, tables), (out or run_dir(spark, "issuing")).rstrip("/")
+    outcome = run_issuing(spark, tables, out, school_year).select("student_id", F.struct("address", "funding_amount", "voucher").alias("want"))
+    entitled = spark.read.parquet(f"{out}/entitlements").select("student_id", "status", F.col("cap").alias("due"))
+    directory = spark.read.option("header", True).schema("student_id bigint, address string").option("enforceSchema", False).csv(f"{out}/student_directory.csv")
+    policies = spark.read.parquet(f"{out}/policies").select(parse_policy(F.col("body")).alias("p")).select("p.address", "p.receivers", "p.cap")
+    funding = spark.read.parquet(f"{out}/student_funding").select("student_id", F.col("amount").alias("funding_amount"))
+    vouchers = spark.read.parquet(f"{out}/vouchers").select("address", "payload")
+    shops = merchant_addresses(t.merchants)
+    _merchant_differences(spark, out, shops).write.mode("overwrite").parquet(f"{out}/merchant_differences")
+
+    ok = F.col("status") == "ok"
+    approved = shops.agg(F.array_sort(F.collect_list("address"))).scalar()
+    read = entitled.join(directory, "student_id", "left").join(policies, "address", "left").join(funding, "student_id", "left")
+    read = read.join(vouchers, "address", "left").join(outcome, "student_id")
+    # A policy without bookshops has no receivers to read back.
+    same_policy = F.col("cap").eqNullSafe(F.col("due")) & F.array_sort(F.coalesce("receivers", F.array().cast("array<string>"))).eqNullSafe(approved)
+    problems = F.array_compact(
+        F.array(
+            F.when(~F.col("address").eqNullSafe(F.col("want.address")), "directory"),
+            F.when(ok & ~F.col("funding_amount").eqNullSafe(F.col("want.funding_amount")), "funding"),
+            F.when(ok & (F.col("payload").isNotNull() != (F.col("want.voucher") == "ok")), "payload"),
+            F.when(ok & ~same_policy, "policy"),
+        )
+    )
+    only_ok = [F.when(ok, F.col(c)).alias(c) for c in ("cap", "funding_amount", "payload")]
+    return read.select("student_id", "status", "address", *only_ok, problems.alias("problems"))
+
+
+def _merchant_differences(spark: SparkSession, out: str, shops: DataFrame) -> DataFrame:
+    """Bookshop addresses that the written merchant directory or funding does not hold exactly once, as due."""
+    listed = spark.read.option("header", True).schema("address string").option("enforceSchema", False).csv(f"{out}/merchant_directory.csv")
+    funded = spark.read.parquet(f"{out}/merchant_funding").where(F.col("amount") == config.MERCHANT_ACTIVATION).select(F.col("receiver").alias("address"))
+    sides = {"due": shops, "directory": listed, "funding": funded}
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    both = reduce(DataFrame.unionByName, [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()])
+    return both.groupBy("address").agg(*counts).where("directory != due or funding != due")

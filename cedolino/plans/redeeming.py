@@ -13,6 +13,7 @@ from cedolino.functions.money import to_micro as micro
 from cedolino.functions.payloads import with_decoded_payload
 from cedolino.operators import issuing as issuing_ops
 from cedolino.operators import scans as scan_ops
+from cedolino.operators.ledger import payments
 from cedolino.operators.parties import merchant_addresses
 from cedolino.operators.policy import apply_policy
 from cedolino.operators.vouchers import current_signings, decode_signing, policy_parameters, valid_policies
@@ -64,6 +65,44 @@ def refused_scans(spark: SparkSession, tables: str) -> DataFrame:
     return scan_ops.refused_scans(scan_ops.kept_scans(scan_ops.with_entries(t.scans)))
 
 
+def write_payment_requests(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the payment requests as ``<out>/requests``, and refused scans with their stage as ``<out>/refused``."""
+    build_payments(spark, tables).write.mode("overwrite").parquet(f"{out}/requests")
+    refused_scans(spark, tables).write.mode("overwrite").parquet(f"{out}/refused")
+
+
+def forged_vouchers(spark: SparkSession, tables: str) -> DataFrame:
+    """Vouchers shown at terminals that the council never issued, with the shops they reached and what they paid.
+
+    A voucher is forged if its address is on no line of the student directory, old lines included;
+    neither a valid signature nor a policy file makes it genuine.  All its payments to bookshops count.
+    """
+    t = Tables(spark, tables)
+    issued = t.student_accounts.where(F.col("address").isNotNull()).select("address").distinct()
+    scans = with_decoded_payload(scan_ops.distinct_scans(t.scans)).where(F.col("d.error").isNull()).select("d.address", "merchant", "scanned_at", "review_label")
+    # First by shop: a voucher shown very often is counted in parts, and its shops are few.
+    by_shop = scans.groupBy("address", "merchant").agg(
+        F.count(F.lit(1)).alias("scans"),
+        F.min("scanned_at").alias("first"),
+        F.max("scanned_at").alias("last"),
+        F.count_if(F.col("review_label") == "forged").alias("forged"),
+        F.count_if(F.col("review_label") == "genuine").alias("genuine"),
+    )
+    forged = by_shop.join(issued, "address", "left_anti").groupBy("address").agg(
+        F.sum("scans").alias("scans"),
+        F.count("merchant").alias("shops"),
+        F.min("first").alias("first_scanned"),
+        F.max("last").alias("last_scanned"),
+        F.sum("forged").alias("labelled_forged"),
+        F.sum("genuine").alias("labelled_genuine"),
+    )
+    shops = merchant_addresses(t.merchants).withColumnRenamed("address", "receiver")
+    paid = payments(t.ledger, ("sender", "receiver", "amount")).join(shops, "receiver", "left_semi")
+    paid = paid.groupBy(F.col("sender").alias("address")).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid"))
+    nothing = [F.coalesce(c, F.lit(0)).alias(c) for c in ("payments", "paid")]
+    return forged.join(paid, "address", "left").select(*forged.columns, *nothing)
+
+
 def scan_policies(spark: SparkSession, tables: str) -> DataFrame:
     """Saved policy files read back into their parameters, one row per file."""
     return policy_parameters(Tables(spark, tables).policy_files)

@@ -8,8 +8,9 @@
   network's hyphenated field names.
 * Saved policy files and voucher payload files, one text per file.
 
-Input order matters for "the last line wins": ``line_no`` is taken at the
-scan and increases with the position in each file.
+Input order matters for "the last line wins": ``line_no`` numbers the lines of all
+files that are read, older files first.  To add files to a table that has lines
+already, pass its greatest ``line_no`` as ``after``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cedolino.operators.numbering import number_rows
+from cedolino.operators.pages import ledger_form, page_transactions
 from cedolino.sources.tables import SCHEMAS
 
 TARIFF_CSV = T.StructType(
@@ -39,39 +42,6 @@ ROSTER_CSV = T.StructType(
         T.StructField("IMPORTO_TRANSAZIONE", T.LongType()),
     ]
 )
-LEDGER_PAGE = T.StructType(
-    [
-        T.StructField(
-            "transactions",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("id", T.StringType()),
-                        T.StructField("confirmed-round", T.LongType()),
-                        T.StructField("round-time", T.LongType()),
-                        T.StructField("tx-type", T.StringType()),
-                        T.StructField("sender", T.StringType()),
-                        T.StructField("fee", T.LongType()),
-                        T.StructField("note", T.StringType()),
-                        T.StructField(
-                            "payment-transaction",
-                            T.StructType(
-                                [
-                                    T.StructField("amount", T.LongType()),
-                                    T.StructField("receiver", T.StringType()),
-                                    T.StructField("close-remainder-to", T.StringType()),
-                                ]
-                            ),
-                        ),
-                        T.StructField("rekey-to", T.StringType()),
-                    ]
-                )
-            ),
-        )
-    ]
-)
-
-
 def _csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema)
@@ -83,16 +53,19 @@ def _csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def _line_no() -> F.Column:
-    # Increasing with the position in each file (file splits are read in order).
-    return (F.monotonically_increasing_id() + 1).alias("line_no")
+def _numbered(lines: DataFrame, after: int) -> DataFrame:
+    """Add ``line_no``, from ``after`` + 1 on: files by age and name, lines by their place in the file."""
+    place = [F.col(f"_metadata.{c}").alias(f"_{c}") for c in ("file_modification_time", "file_path", "file_block_start")]
+    placed = lines.select("*", *place, F.monotonically_increasing_id().alias("_place"))
+    order = ["_file_modification_time", "_file_path", "_file_block_start", "_place"]
+    return number_rows(placed, order, "line_no").withColumn("line_no", F.col("line_no") + after)
 
 
-def read_tariff_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_tariff_csv(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
     """Tariff spreadsheet -> ``tariffs`` (amounts stay text, as entered)."""
-    df = _csv(spark, path, TARIFF_CSV)
+    df = _numbered(_csv(spark, path, TARIFF_CSV), after)
     return df.select(
-        _line_no(),
+        "line_no",
         F.col("ANNO_SCOLASTICO").alias("school_year"),
         F.col("CLASSE").alias("grade"),
         F.col("IMPORTO").alias("tariff"),
@@ -100,11 +73,11 @@ def read_tariff_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_roster_csv(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
     """Roster spreadsheet -> ``roster``; the three register placeholders of short rows are null."""
-    df = _csv(spark, path, ROSTER_CSV)
+    df = _numbered(_csv(spark, path, ROSTER_CSV), after)
     return df.select(
-        _line_no(),
+        "line_no",
         F.col("ANNO_SCOLASTICO").alias("school_year"),
         F.col("ID_MINORE").alias("student_id"),
         F.col("CLASSE").alias("grade"),
@@ -115,19 +88,19 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_student_directory_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_student_directory_csv(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
     """Student directory CSV (``Stud_ID, Addr, ...``) -> ``student_accounts``.
 
     Only the ID and address are read; any further (secret) columns are never
     loaded.  Blank lines from CR CR LF line ends are skipped.
     """
     schema = T.StructType([T.StructField("Stud_ID", T.LongType()), T.StructField("Addr", T.StringType())])
-    df = _csv(spark, path, schema).where(F.col("Stud_ID").isNotNull())
+    df = _numbered(_csv(spark, path, schema).where(F.col("Stud_ID").isNotNull()), after)
     return df.select(
-        _line_no(),
+        "line_no",
         F.col("Stud_ID").alias("student_id"),
         F.regexp_replace("Addr", r"\r", "").alias("address"),
-        F.col("_metadata.file_modification_time").alias("created_at"),
+        F.col("_file_modification_time").alias("created_at"),
     )
 
 
@@ -144,36 +117,13 @@ def read_merchant_directory_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ledger_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Exported ledger JSON pages -> ``ledger``; an empty or missing array gives no rows.
+    """Exported ledger JSON pages -> ``ledger``, one row per transaction.
 
-    ``landed_at`` is the page file's modification time.
+    Files that are no whole page give no rows.  ``landed_at`` is the page file's modification time.
     """
-    pages = spark.read.schema(LEDGER_PAGE).option("multiLine", True).json(path)
-    rows = pages.select(
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.explode_outer("transactions").alias("t"),
-    ).where(F.col("t").isNotNull())
-    p = F.col("t").getField("payment-transaction")
-    payment = F.when(
-        p.isNotNull(),
-        F.struct(
-            p.getField("amount").alias("amount"),
-            p.getField("receiver").alias("receiver"),
-            p.getField("close-remainder-to").alias("close_remainder_to"),
-        ),
-    )
-    return rows.select(
-        F.col("t.id").alias("txn_id"),
-        F.col("t").getField("confirmed-round").alias("round"),
-        F.col("t").getField("round-time").alias("round_time"),
-        F.col("t").getField("tx-type").alias("tx_type"),
-        F.col("t.sender").alias("sender"),
-        F.col("t.fee").alias("fee"),
-        F.col("t.note").alias("note"),
-        payment.alias("payment"),
-        F.col("t").getField("rekey-to").alias("rekey_to"),
-        "landed_at",
-    ).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["ledger"].fields])
+    pages = spark.read.text(path, wholetext=True)
+    named = pages.select(F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("exported_at"))
+    return ledger_form(page_transactions(named)).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["ledger"].fields])
 
 
 def read_policy_files(spark: SparkSession, path: str, folder_name: str = "policies") -> DataFrame:

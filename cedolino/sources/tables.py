@@ -116,6 +116,17 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("landed_at", T.TimestampType()),
         ]
     ),
+    "address_pool": T.StructType([T.StructField("line_no", T.LongType()), T.StructField("address", T.StringType())]),
+    "ledger_pages": T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("export_id", T.StringType()),
+            T.StructField("address", T.StringType()),
+            T.StructField("after_token", T.StringType()),
+            T.StructField("exported_at", T.TimestampType()),
+            T.StructField("body", T.StringType()),
+        ]
+    ),
 }
 
 

@@ -16,7 +16,7 @@ from cedolino.operators.scans import kept_scans
 from cedolino.operators.settle import settle
 from cedolino.plans import accounting, issuing, reports
 from cedolino.sources.sinks import read_csv
-from cedolino.sources.tables import SCHEMAS
+from cedolino.sources.tables import SCHEMAS, Tables
 from tests.conftest import write_tables
 
 UTC = dt.timezone.utc
@@ -302,8 +302,6 @@ def test_confirmation_window_and_batch_cutoff(spark, scratch):
 
 
 def test_balances_sum_to_minus_the_fees(spark, sf001):
-    from cedolino.sources.tables import Tables
-
     bal = accounting.account_balances(spark, sf001).agg(F.sum("balance")).first()[0]
     ledger = Tables(spark, sf001).ledger.dropDuplicates(["txn_id"]).where("sender is not null")
     fees = ledger.agg(F.sum("fee")).first()[0]
@@ -328,11 +326,19 @@ def test_owed_funding_is_written_as_a_numbered_run(spark, scratch):
     from tests.conftest import data_root
 
     folder = f"{data_root()}/odd"
-    owed = accounting.resume_funding(spark, folder)
-    n = owed.count()
-    accounting.write_resume_run(owed, f"{scratch}/run", "RESUME-1")
-    run = spark.read.parquet(f"{scratch}/run").collect()
-    assert n > 0 and len(run) == n
-    assert sorted(r.seq for r in run) == list(range(1, n + 1))
-    assert [r.student_id for r in sorted(run, key=lambda r: r.seq)] == sorted(r.student_id for r in run)
-    assert {r.batch_id for r in run} == {"RESUME-1"}
+    owed = {r.student_id: r for r in accounting.resume_funding(spark, folder).collect()}
+    run = accounting.resume_run(spark, folder)
+    accounting.write_resume_run(accounting.resume_run(spark, folder, batch_id="EARLIER"), f"{scratch}/run")
+    for _ in range(2):  # writing a run again replaces it
+        accounting.write_resume_run(run, f"{scratch}/run")
+    written = spark.read.parquet(f"{scratch}/run").orderBy("seq").collect()
+    rows = [r for r in written if r.batch_id != "EARLIER"]
+    assert len(written) == 2 * len(rows) and len(rows) == len(owed) > 0
+    assert [r.seq for r in rows] == list(range(1, len(owed) + 1))
+    tables = Tables(spark, folder)
+    first = {}
+    for r in sorted(tables.roster.where("school_year = 2627").collect(), key=lambda r: r.line_no):
+        first.setdefault(r.student_id, r.line_no)
+    assert [r.student_id for r in rows] == sorted(owed, key=first.get)
+    assert all((r.receiver, r.amount, r.fee, r.note) == (*owed[r.student_id][1:4], "Initial funding transfer") for r in rows)
+    assert {r.batch_id for r in rows}.isdisjoint({r.batch_id for r in tables.submissions.collect()}) and len({r.batch_id for r in rows}) == 1

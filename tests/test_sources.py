@@ -50,6 +50,19 @@ def test_directories_read_public_columns_only(spark, scratch):
     assert [r.address for r in files.read_merchant_directory_csv(spark, f"{scratch}/m").collect()] == ["SHOP0"]
 
 
+def test_lines_of_later_files_win(spark, scratch):
+    """A second directory file that re-issues a student's address, read with the first or after it."""
+    for age, name, text in ((200, "z", "3,OLD\n4,B"), (100, "a", "3,NEW")):
+        _write(f"{scratch}/d/{name}.csv", f"Stud_ID,Addr\n{text}\n")
+        os.utime(f"{scratch}/d/{name}.csv", (1_800_000_000 - age,) * 2)
+    both = issuing.directory_from_lines(files.read_student_directory_csv(spark, f"{scratch}/d"))
+    assert {r.student_id: r.address for r in both.collect()} == {3: "NEW", 4: "B"}
+    first = files.read_student_directory_csv(spark, f"{scratch}/d/z.csv")
+    issuing.upsert_directory_table(spark, f"{scratch}/t", first, 1)
+    second = files.read_student_directory_csv(spark, f"{scratch}/d/a.csv", after=first.agg(F.max("line_no")).first()[0])
+    assert {r.student_id: r.address for r in issuing.upsert_directory_table(spark, f"{scratch}/t", second, 2).collect()} == {3: "NEW", 4: "B"}
+
+
 def test_ledger_pages(spark, scratch):
     page = {
         "transactions": [
