@@ -68,6 +68,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "resume_funding": accounting.resume_funding,
     "write_resume_run": accounting.resume_run,
     "trace_payments": accounting.trace_payments,
+    "money_flows": accounting.money_flows,
     "remaining_entitlement": accounting.remaining_entitlement,
     "dormant_vouchers": accounting.dormant_vouchers,
     "suspected_double_payments": accounting.suspected_double_payments,

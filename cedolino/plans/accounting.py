@@ -14,6 +14,7 @@ from cedolino.operators import issuing as issuing_ops
 from cedolino.operators.asof import latest_before
 from cedolino.operators.balances import balances, running
 from cedolino.operators.confirm import confirmation
+from cedolino.operators.flows import money_flows as flows
 from cedolino.operators.ledger import payments
 from cedolino.operators.numbering import number_rows
 from cedolino.operators.ordered import with_previous
@@ -64,16 +65,11 @@ def received_from_council(t: Tables, where=None) -> DataFrame:
     )
 
 
-def spent_at_merchants(t: Tables, where=None) -> DataFrame:
-    """Per sending address: ``spent`` at approved bookshops and ``bookshop_payments``."""
-    cond = F.col("sender").isNotNull() & F.col("receiver").isNotNull()
-    pays = payments(t.ledger, ("sender", "receiver", "amount"), cond if where is None else cond & where)
-    shops = merchant_addresses(t.merchants).withColumnRenamed("address", "receiver")
-    return (
-        pays.join(shops, "receiver", "left_semi")
-        .groupBy(F.col("sender").alias("address"))
-        .agg(F.sum("amount").cast("bigint").alias("spent"), F.count(F.lit(1)).alias("bookshop_payments"))
-    )
+def money_flows(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
+    """Per address: received from the council, spent at bookshops, and balance, before ``as_of`` (UTC date)."""
+    t = Tables(spark, tables)
+    before = None if as_of is None else F.col("round_time") < F.lit(config.epoch_seconds(as_of))
+    return flows(t.ledger, t.submissions, t.merchants, before)
 
 
 def settle_requests(spark: SparkSession, tables: str, reserve: int = config.RESERVE) -> DataFrame:
@@ -206,10 +202,7 @@ def remaining_entitlement(spark: SparkSession, tables: str, school_year: int = c
     ent = issuing_ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year).where(
         F.col("address").isNotNull() & F.col("status").isin("ok", "no_tariff")
     )
-    funded = received_from_council(t).select("address", "funded")
-    spent = spent_at_merchants(t).select("address", "spent")
-    bal = balances(t.ledger).select("address", "balance")
-    j = ent.join(funded, "address", "left").join(spent, "address", "left").join(bal, "address", "left")
+    j = ent.join(money_flows(spark, tables), "address", "left")
     return j.select(
         "student_id",
         "address",
@@ -225,22 +218,21 @@ def dormant_vouchers(
 ) -> DataFrame:
     """Funded students whose voucher made no bookshop payment before ``as_of`` (UTC date)."""
     t = Tables(spark, tables)
-    before = F.col("round_time") < F.lit(config.epoch_seconds(as_of))
     ent = issuing_ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year).where(
         F.col("address").isNotNull()
     )
-    funded = received_from_council(t, before).select("address", "funded", "first_funded")
-    active = spent_at_merchants(t, before).select("address")
-    return (
-        ent.join(funded, "address")
-        .join(active, "address", "left_anti")
-        .select("student_id", "address", "school_code", "grade", "funded", "first_funded")
-    )
+    idle = money_flows(spark, tables, as_of).where((F.col("transfers") > 0) & (F.col("bookshop_payments") == 0))
+    return ent.join(idle, "address").select("student_id", "address", "school_code", "grade", "funded", "first_funded")
 
 
 def voucher_payments(t: Tables, columns=("round_time", "sender", "receiver", "amount", "note")) -> DataFrame:
     """Deduplicated ``pay`` transactions from a student's current address to an approved bookshop."""
     pays = payments(t.ledger, columns, F.col("sender").isNotNull() & F.col("receiver").isNotNull())
+    return between_students_and_shops(pays, t)
+
+
+def between_students_and_shops(pays: DataFrame, t: Tables) -> DataFrame:
+    """Payments from a student's current address to an approved bookshop."""
     shops = merchant_addresses(t.merchants).withColumnRenamed("address", "receiver")
     students = current_addresses(t.student_accounts).select(F.col("address").alias("sender")).distinct()
     return pays.join(shops, "receiver", "left_semi").join(students, "sender", "left_semi")

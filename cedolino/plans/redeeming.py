@@ -242,17 +242,10 @@ def policy_audit(spark: SparkSession, tables: str, school_year: int = config.SCH
     expected = issuing_ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year).where(
         F.col("status") == "ok"
     ).select("address", F.col("cap").alias("expected_cap"))
-    found = valid_policies(t.policy_files)
-    shops = merchant_addresses(t.merchants).withColumnRenamed("address", "r")
-    # Receivers are exploded and matched against the bookshop list by an equi-join.
-    unapproved = (
-        found.select("address", F.explode("receivers").alias("r"))
-        .join(shops, "r", "left_anti")
-        .select("address")
-        .distinct()
-        .withColumn("bad_receiver", F.lit(True))
-    )
-    f = found.select("address", F.col("cap").alias("found_cap")).join(unapproved, "address", "left")
+    # Every file is compared with the one list of bookshops in place: no receiver becomes a row of its own.
+    approved = merchant_addresses(t.merchants).agg(F.collect_list("address")).scalar()
+    bad = F.size(F.array_except("receivers", approved)) > 0
+    f = valid_policies(t.policy_files).select("address", F.col("cap").alias("found_cap"), bad.alias("bad_receiver"))
     has_e = F.col("_e")
     has_f = F.col("_f")
     j = expected.withColumn("_e", F.lit(True)).join(f.withColumn("_f", F.lit(True)), "address", "full_outer")
