@@ -22,9 +22,11 @@ from cedolino.operators.policy import apply_policy
 from cedolino.operators.settle import SETTLED_SCHEMA, settle
 from cedolino.operators.vouchers import valid_policies
 from cedolino.plans.accounting import received_from_council
+from cedolino.session import run_dir
 from cedolino.sources.tables import SCHEMAS, Tables
 from cedolino.streaming.incremental import (
     DEFAULT_BUCKETS,
+    AppendLog,
     Landing,
     key_bucket,
     read_replaced,
@@ -34,6 +36,7 @@ from cedolino.streaming.incremental import (
     state_dir,
     touched,
 )
+from cedolino.streaming.repeat_log import PROVIDER, ROCKS_DB, repeat_changes, repeat_log
 
 KEPT_SCHEMA = T.StructType(
     [
@@ -66,6 +69,13 @@ CONFIRMATION_SCHEMA = T.StructType(
 )
 
 
+def _once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` worked out once for all micro-batches of a run, and stored."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _scan_landing(spark: SparkSession, base: str) -> Landing:
     return Landing(spark, f"{base}/landed", "bucket", T.IntegerType(), SCHEMAS["scans"])
 
@@ -80,28 +90,22 @@ def _land_scans(landing: Landing, batch: DataFrame, batch_id: int, buckets: int)
 
 
 def stream_drop_repeats(
-    spark: SparkSession,
-    tables: str,
-    state: str | None = None,
-    max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, tables: str, state: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Kept scans (no consecutive repeated code per session), maintained across micro-batches.
 
-    The kept-scan table is what the settlement stream reads.
+    The log of changes under ``<state>/log`` has all columns of a scan, as settlement needs them;
+    ``repeat_log`` reads its present state.
     """
     base = state_dir(spark, "stream_drop_repeats", state)
-    landing = _scan_landing(spark, base)
-    out = f"{base}/kept"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parts = _land_scans(landing, batch, batch_id, buckets)
-        if parts:
-            kept = scan_ops.kept_scans(landing.read(parts))
-            replace_partitions(kept.select(*KEPT_SCHEMA.fieldNames(), "bucket"), out, "bucket", parts)
-
-    run(read_stream(spark, tables, "scans", max_files_per_trigger), handle, f"{base}/checkpoint")
-    return read_replaced(spark, out, KEPT_SCHEMA)
+    log = repeat_log(spark, f"{base}/log")
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKS_DB)
+    try:
+        run(repeat_changes(read_stream(spark, tables, "scans", max_files_per_trigger)), log.write, f"{base}/checkpoint")
+    finally:
+        spark.conf.set(PROVIDER, before)
+    return log.read().where("kept").select(*KEPT_SCHEMA.fieldNames())
 
 
 def _verdicts(scans: DataFrame, policies: DataFrame) -> DataFrame:
@@ -133,13 +137,14 @@ def stream_authorize(
     """One verdict per kept scan as the feed arrives; accepted and refused scans are written apart."""
     t = Tables(spark, tables)
     base = state_dir(spark, "stream_authorize", state)
+    policies = _once(valid_policies(t.policy_files), "policies")
     landing = _scan_landing(spark, base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = _land_scans(landing, batch, batch_id, buckets)
         if parts:
             scans = landing.read(parts)
-            v = _verdicts(scans.drop("bucket"), valid_policies(t.policy_files)).join(
+            v = _verdicts(scans.drop("bucket"), policies).join(
                 scans.select("scan_id", "bucket").distinct(), "scan_id"
             )
             v = v.select(*VERDICT_SCHEMA.fieldNames(), "bucket").persist()
@@ -187,6 +192,8 @@ def stream_settle(
     """
     t = Tables(spark, tables)
     base = state_dir(spark, "stream_settle", state)
+    policies = _once(valid_policies(t.policy_files), "policies")
+    opening = _once(received_from_council(t).select(F.col("address").alias("sender"), F.col("funded").alias("opening")), "opening")
     landing = _scan_landing(spark, base)
     approved_path = f"{base}/approved"
     settled_path = f"{base}/settled"
@@ -197,7 +204,7 @@ def stream_settle(
             return
         scans = landing.read(parts)
         requests = scan_ops.payment_requests(scan_ops.kept_scans(scan_ops.with_entries(scans.drop("bucket"))))
-        v = apply_policy(requests, valid_policies(t.policy_files)).where(F.col("verdict") == "ok")
+        v = apply_policy(requests, policies).where(F.col("verdict") == "ok")
         approved = (
             v.join(scans.select("scan_id", "bucket").distinct(), "scan_id")
             .select(
@@ -218,9 +225,6 @@ def stream_settle(
             current = read_replaced(spark, approved_path, APPROVED_SCHEMA).where(
                 F.col("sender_bucket").isin(sorted(senders))
             )
-            opening = received_from_council(t).select(
-                F.col("address").alias("sender"), F.col("funded").alias("opening")
-            )
             settled = settle(current.drop("sender_bucket"), opening, reserve).withColumn(
                 "sender_bucket", key_bucket(F.col("sender"), buckets)
             )
@@ -231,53 +235,36 @@ def stream_settle(
 
 
 def stream_confirmations(
-    spark: SparkSession,
-    tables: str,
-    state: str | None = None,
-    max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, tables: str, state: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Submissions joined with landed ledger rows: confirmed within 4 rounds, rejected or timed out.
 
-    Both feeds are read as streams into one query; rows of either feed touch
-    the bucket of their ``txn_id``, whose statuses are then re-derived.  A
-    ledger row landing late still confirms if its round is in range.
+    Both feeds are read as streams into one query.  A micro-batch appends its submissions and ledger
+    rounds to two logs and touches nothing written before; statuses follow from the two logs whenever
+    they are read, so a ledger row landing late still confirms if its round is in range.
     """
     base = state_dir(spark, "stream_confirmations", state)
-    subs_landing = Landing(spark, f"{base}/submissions", "bucket", T.IntegerType(), SCHEMAS["submissions"])
-    round_schema = T.StructType([T.StructField("txn_id", T.StringType()), T.StructField("round", T.LongType())])
-    rounds_landing = Landing(spark, f"{base}/rounds", "bucket", T.IntegerType(), round_schema)
-    out = f"{base}/status"
-
-    sub_fields = SCHEMAS["submissions"].fieldNames()
-    subs = read_stream(spark, tables, "submissions", max_files_per_trigger).select(
-        F.lit("s").alias("feed"), F.struct(*sub_fields).alias("s"), F.lit(None).cast("bigint").alias("round"), "txn_id"
-    )
-    ledger = read_stream(spark, tables, "ledger", max_files_per_trigger).select(
-        F.lit("l").alias("feed"),
-        F.lit(None).cast(SCHEMAS["submissions"]).alias("s"),
-        F.col("round"),
-        "txn_id",
-    )
+    rounds = T.StructType([T.StructField("txn_id", T.StringType()), T.StructField("round", T.LongType())])
+    submitted = AppendLog(spark, f"{base}/submissions", SCHEMAS["submissions"], earliest_submissions)
+    landed = AppendLog(spark, f"{base}/rounds", rounds, DataFrame.distinct)
+
+    subs = read_stream(spark, tables, "submissions", max_files_per_trigger)
+    ledger = read_stream(spark, tables, "ledger", max_files_per_trigger).select("txn_id", "round")
+    feeds = subs.select(F.struct(*subs.columns).alias("s")).unionByName(ledger.select(F.struct("txn_id", "round").alias("l")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", key_bucket(F.col("txn_id"), buckets)).persist()
+        rows = batch.persist()
         try:
-            subs_landing.write(rows.where(F.col("feed") == "s").select("s.*", "bucket"), batch_id)
-            rounds_landing.write(rows.where(F.col("feed") == "l").select("txn_id", "round", "bucket"), batch_id)
-            parts = touched(rows, "bucket")
+            submitted.write(rows.where(F.col("s").isNotNull()).select("s.*"), batch_id)
+            landed.write(rows.where(F.col("l").isNotNull()).select("l.*").distinct(), batch_id)
         finally:
             rows.unpersist()
-        if parts:
-            status = confirmation(subs_landing.read(parts).drop("bucket"), rounds_landing.read(parts))
-            replace_partitions(
-                status.select(*CONFIRMATION_SCHEMA.fieldNames()).withColumn(
-                    "bucket", key_bucket(F.col("txn_id"), buckets)
-                ),
-                out,
-                "bucket",
-                parts,
-            )
 
-    run(subs.unionByName(ledger), handle, f"{base}/checkpoint")
-    return read_replaced(spark, out, CONFIRMATION_SCHEMA)
+    run(feeds, handle, f"{base}/checkpoint")
+    return confirmation(submitted.read(), landed.read()).select(*CONFIRMATION_SCHEMA.fieldNames())
+
+
+def earliest_submissions(log: DataFrame) -> DataFrame:
+    """The earliest logged copy of every submission."""
+    first = F.min_by(F.struct(*SCHEMAS["submissions"].fieldNames()), "submitted_at").alias("s")
+    return log.groupBy("txn_id").agg(first).select("s.*")
