@@ -1,7 +1,8 @@
 """Groups of documents whose sets of word n-grams are nearly the same.
 
 Similar sets differ in so few n-grams that, dealt into somewhat more buckets by hash,
-some bucket has the same content in both.  Documents with an equal bucket are dealt
+some bucket has the same content in both.  Bucket hashes are dealt packed, by lots, to find
+documents with an equal bucket.  These are dealt
 into tasks, and each task searches its documents' inverted lists (DivideSkip): the
 short lists of a document's n-grams are merged to find candidates, and the long ones
 are only probed for those, by binary search.  A candidate that is in the document's
@@ -27,10 +28,14 @@ from cedolino.llm.word_hashes import mixed, run_hashes, word_hashes
 N = 3
 PERCENT = 90
 SHARD_BYTES = 12_000_000  # of n-gram hashes in a task
-MAX_BROADCAST = 1_000_000  # shared buckets, 16 bytes each; more are joined by a shuffle
+HASH_BYTES = 5  # of a bucket hash that are compared within a lot
+LOT_BYTES, MIN_LOTS = 20_000_000, 64  # of text for each lot of bucket hashes, some 3 million
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 KEY = ["coalesce(doc_id, -9223372036854775808) as doc", "xxhash64(text) as version"]
 
+PACKED = pa.schema([("lot", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
+SETS = pa.schema([*((c, pa.int64()) for c in ("doc", "version", "set", "size")), *PACKED])
+
 
 def ngram_set(text: str | None, n: int = N) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``n`` words, A-Z in lower case.
@@ -89,6 +94,43 @@ def _bucket_count(size: int, percent: int) -> tuple[int, int]:
     return differ + 1 + spare, spare
 
 
+def pack_buckets(sets: dict[int, np.ndarray], percent: int, lots: int) -> Iterator[pa.RecordBatch]:
+    """The bucket hashes of some sets by lot, one row for each: who has how many, and HASH_BYTES of each hash.
+
+    Sets have hundreds of buckets, so a row for each would take several times the room.  Two
+    different hashes that look the same only make two documents be compared in vain.
+    """
+    hashes = [bucket_hashes(s, percent) for s in sets.values()]
+    if not sum(map(len, hashes)):
+        return
+    owner, all_hashes = np.repeat(np.arange(len(hashes)), list(map(len, hashes))), np.concatenate(hashes)
+    lot = (all_hashes & np.uint64(0xFFFFFF)) % np.uint64(lots)
+    order = np.argsort(lot, kind="stable")  # owners stay in order within a lot
+    lot, owner, tails = lot[order], owner[order], (all_hashes[order] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+    ids, rows = np.array(list(sets), np.int64), []
+    for i, lo, hi in zip(*np.unique(lot, return_index=True), np.append(np.flatnonzero(np.diff(lot)) + 1, len(lot)), strict=True):
+        own, counts = np.unique(owner[lo:hi], return_counts=True)
+        rows.append({"lot": int(i), "sets": ids[own].tobytes(), "counts": counts.astype(np.uint32).tobytes(), "hashes": tails[lo:hi].tobytes()})
+    yield pa.RecordBatch.from_pylist(rows, SETS)
+
+
+def shared_buckets(packed: pa.Table) -> pa.Table:
+    """``key`` and ``set`` for the sets that share a bucket with another; the key is the least of them."""
+    sets, counts, hashes = (b"".join(packed[c].to_pylist()) for c in ("sets", "counts", "hashes"))
+    owner = np.repeat(np.frombuffer(sets, np.int64), np.frombuffer(counts, np.uint32))
+    wide = np.zeros((len(owner), 8), np.uint8)
+    wide[:, :HASH_BYTES] = np.frombuffer(hashes, np.uint8).reshape(-1, HASH_BYTES)
+    bucket = wide.view(np.uint64)[:, 0]
+    order = np.lexsort((owner, bucket))
+    bucket, owner = bucket[order], owner[order]
+    new = np.append(True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]))  # a set may come from several batches
+    bucket, owner = bucket[new], owner[new]
+    _, start, size = np.unique(bucket, return_index=True, return_counts=True)
+    shared = np.repeat(size > 1, size)
+    pairs = pa.table({"key": np.repeat(owner[start], size)[shared], "set": owner[shared]})
+    return pairs.group_by(["key", "set"]).aggregate([])
+
+
 def _size_class(size: int) -> int:
     """The largest size in the class of ``size``; classes grow by two fifths."""
     largest = 9
@@ -152,51 +194,42 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
     Documents without words are linked with nothing.  Rows that share a ``doc_id``
     count as one document, and a null ``doc_id`` is smaller than any other.
     """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    lots = max(MIN_LOTS, size // LOT_BYTES)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_set(t.as_py(), n) for t in batch["text"]]
-            buckets = [bucket_hashes(s, percent).view(np.int64) for s in found]
-            columns = [
-                batch["doc"],
-                batch["version"],
-                pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], pa.uint64()).view(pa.int64()),
-                pa.array([len(s) for s in found], pa.int64()),
-                pa.array(buckets, pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "set", "size", "buckets"])
+            ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "doc": batch["doc"], "version": batch["version"], "set": ids, "size": pa.array([len(s) for s in found], pa.int64()), **dict.fromkeys(PACKED.names, pa.nulls(len(ids))),
+            }, SETS)
+            distinct = dict(zip(ids.tolist(), found, strict=True))
+            yield from pack_buckets(distinct, percent, lots)
 
     keyed = docs.selectExpr(*KEY, "text")
-    rows = stored(keyed.mapInArrow(sets, "doc long, version long, set long, size long, buckets array<long>"), "ngram-sets")
+    stored_sets = stored(keyed.mapInArrow(sets, "doc long, version long, set long, size long, lot long, sets binary, counts binary, hashes binary"), "ngram-sets")
+    rows = stored_sets.where("doc is not null").select("doc", "version", "set", "size")
     # Documents with the same set are one from here on, under the first of them.
     firsts = rows.where("size > 0").groupBy("set", "size").agg(F.min(F.struct("doc", "version")).alias("first"))
 
-    buckets = rows.select("set", F.explode("buckets").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("set").alias("key"), F.max("set").alias("last")).where("key < last").drop("last")
-    shared = stored(shared, "shared-buckets")
-    shared = F.broadcast(shared) if shared.count() <= MAX_BROADCAST else shared
-    members = stored(buckets.join(shared, "bucket").select("key", "set").distinct(), "members")
+    packed = stored_sets.where("doc is null").select(*PACKED.names)
+    members = stored(packed.groupBy("lot").applyInArrow(shared_buckets, "key long, set long").distinct(), "members")
     wanted = members.select("set").distinct().join(firsts, "set").selectExpr("set", "first.doc", "first.version")
-
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = pa.array([ngram_set(t.as_py(), n).tobytes() for t in batch["text"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["set"], batch["doc"], packed], ["set", "doc", "ngrams"])
-
-    texts = keyed.join(wanted, ["doc", "version"]).dropDuplicates(["set"]).select("set", "doc", "text")
-    full = texts.mapInArrow(ngrams, "set long, doc long, ngrams binary")
+    texts = keyed.join(wanted, ["doc", "version"]).select("set", "doc", "text")
     sizes = firsts.selectExpr("set", "size * 8 as weight")
     candidates = stored(members.join(sizes, "set").withColumnRenamed("set", "member"), "candidates")
 
     def search(table: pa.Table) -> pa.Table:
         own = {row["member"]: row for row in table.to_pylist()}
         own = list(own.values())
-        pairs = similar_pairs([np.frombuffer(row["ngrams"], np.uint64) for row in own], percent)
+        pairs = similar_pairs([ngram_set(row["text"], n) for row in own], percent)
         ids = [[own[pair[side]]["doc"] for pair in pairs] for side in (0, 1)]
         return pa.table([pa.array(i, pa.int64()) for i in ids], ["a", "b"])
 
-    # Only now do the sets join their documents, once for each task.
-    dealt = deal(candidates, SHARD_BYTES).selectExpr("task", "member as set").distinct().join(full, "set")
-    links = dealt.selectExpr("task", "set as member", "doc", "ngrams").groupBy("task").applyInArrow(search, "a long, b long")
+    # Only now do the texts join their sets, once for each task; they take less room than their n-grams.
+    dealt = deal(candidates, SHARD_BYTES).selectExpr("task", "member as set").distinct().join(texts, "set")
+    links = dealt.selectExpr("task", "set as member", "doc", "text").groupBy("task").applyInArrow(search, "a long, b long")
     grouped = rows.join(firsts.selectExpr("set", "size", "first.doc as node"), ["set", "size"], "left").join(components(links), "node", "left")
     component = F.coalesce("component", "node", "doc")
     nothing = F.lit(-(2**63))
