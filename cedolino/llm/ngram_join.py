@@ -33,6 +33,7 @@ LOT_BYTES, MIN_LOTS = 20_000_000, 64  # of text for each lot of bucket hashes, s
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 KEY = ["coalesce(doc_id, -9223372036854775808) as doc", "xxhash64(text) as version"]
 
+MAX_BROADCAST = 1_000_000  # sets, 24 bytes each; more are joined by a shuffle
 PACKED = pa.schema([("lot", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
 SETS = pa.schema([*((c, pa.int64()) for c in ("doc", "version", "set", "size")), *PACKED])
 
@@ -215,7 +216,9 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
 
     packed = stored_sets.where("doc is null").select(*PACKED.names)
     members = stored(packed.groupBy("lot").applyInArrow(shared_buckets, "key long, set long").distinct(), "members")
-    wanted = members.select("set").distinct().join(firsts, "set").selectExpr("set", "first.doc", "first.version")
+    wanted = stored(members.select("set").distinct().join(firsts, "set").selectExpr("set", "first.doc", "first.version"), "wanted")
+    if wanted.count() <= MAX_BROADCAST:  # then no other text has to move
+        wanted = F.broadcast(wanted)
     texts = keyed.join(wanted, ["doc", "version"]).select("set", "doc", "text")
     sizes = firsts.selectExpr("set", "size * 8 as weight")
     candidates = stored(members.join(sizes, "set").withColumnRenamed("set", "member"), "candidates")
@@ -237,8 +240,12 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
 
 
 def one_of_each_group(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataFrame:
-    """``docs``, all columns, with only the smallest ``doc_id`` of each group of similar documents."""
+    """``docs``, all columns, with only the smallest ``doc_id`` of each group of similar documents.
+
+    Documents with null or empty text stay, and rows that repeat with their ``doc_id`` share one fate.
+    """
     dropped = similar_groups(docs, n, percent).where("not (doc_id <=> component_id)").selectExpr("doc_id as __dropped").distinct()
+    dropped = stored(dropped, "dropped")  # Spark then knows its size, and moves no documents if it is small
     return docs.join(dropped, docs["doc_id"] == dropped["__dropped"], "left_anti")
 
 
