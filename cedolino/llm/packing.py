@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cedolino.llm.encoding import default_tokenizer, encoder
 from cedolino.llm.tables import documents, stored
 
+ROWS_AT_ONCE = 1_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, part long, rank_in_part long"
 PLAN = "length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
@@ -37,7 +38,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, ranks, encode = TaskContext.get().partitionId(), defaultdict(int), encoder(tokenizer)
-        for batch in batches:
+        # A part of a batch at a time, since its ids are held until they are all there.
+        for batch in (b.slice(lo, ROWS_AT_ONCE) for b in batches for lo in range(0, b.num_rows, ROWS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = np.append(encode.ids(text.as_py()), encode.dtype(end_id))
