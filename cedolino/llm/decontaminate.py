@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -28,8 +29,10 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")  # in the origina
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WINDOW = 10
 # Items are dealt into lots of about so many characters, one automaton each, so
-# that an automaton stays within some hundred MB.  Common benchmarks fit in one.
-MAX_ITEM_CHARS = 400_000
+# that an automaton stays below some 150 MB.  Common benchmarks fit in one.
+MAX_ITEM_CHARS = 2_000_000
+KEPT_AUTOMATA = 3  # in each Python worker
+BYTES_AT_ONCE = 64 << 20  # of text that each of several automata is run over in turn
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -38,25 +41,32 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
-def automaton(items: list[tuple[object, str | None]], window: int = WINDOW) -> ahocorasick.Automaton | None:
-    """All windows of the items, each with its number of words and the items that have it.
+class ItemSearch:
+    """An automaton over words, in which every word of the items is one character.
 
-    An item shorter than a window is one window; an item without words has none.
-    Patterns begin and end with a space, so only whole words match.
+    It holds all windows of the items, each with its number of words and the items
+    that have it.  An item shorter than a window is one window; an item without words
+    has none.
     """
-    found: dict[bytes, tuple[int, set]] = {}
-    for item_id, text in items:
-        w = words(text)
-        for i in range(max(1, len(w) - window + 1) if w else 0):
-            part = w[i : i + window]
-            found.setdefault(b" ".join(part), (len(part), set()))[1].add(item_id)
-    if not found:
-        return None
-    built = ahocorasick.Automaton()
-    for pattern, value in found.items():
-        built.add_word(f" {pattern.decode('latin-1')} ", value)
-    built.make_automaton()
-    return built
+
+    def __init__(self, items: list[tuple[object, str | None]], window: int = WINDOW):
+        self.letters: dict[bytes, str] = {}
+        found: dict[str, tuple[int, set]] = {}
+        for item_id, text in items:
+            w = "".join([self.letters.setdefault(word, chr(len(self.letters) + 1)) for word in words(text)])
+            for i in range(max(1, len(w) - window + 1) if w else 0):
+                part = w[i : i + window]
+                found.setdefault(part, (len(part), set()))[1].add(item_id)
+        self.windows = ahocorasick.Automaton()
+        for part, value in found.items():
+            self.windows.add_word(part, value)
+        self.windows.make_automaton()
+
+    def find(self, text: str) -> Iterator[tuple[int, tuple[int, set]]]:
+        """The last word of every occurrence of a window, and what is known of the window."""
+        if not self.letters:
+            return iter(())
+        return self.windows.iter("".join(map(self.letters.get, words(text), repeat("\0"))))
 
 
 class Hits:
@@ -67,14 +77,8 @@ class Hits:
         self.hit = np.zeros(len(words(text)), bool)
         self.item_ids: set[str] = set()
 
-    def scan(self, found: ahocorasick.Automaton) -> None:
-        # One character per byte keeps offsets simple; each word starts after a space.
-        line = f" {b' '.join(words(self.text)).decode('latin-1')} "
-        ends = None
-        for end, (n, ids) in found.iter(line):
-            if ends is None:
-                ends = np.cumsum([len(w) + 1 for w in words(self.text)])
-            last = int(np.searchsorted(ends, end))
+    def scan(self, search: ItemSearch) -> None:
+        for last, (n, ids) in search.find(self.text):
             self.hit[last - n + 1 : last + 1] = True
             self.item_ids |= ids - {None}
 
@@ -135,21 +139,35 @@ def _item_lots(benchmark: DataFrame) -> list[str]:
     return [f"{path}/lot={r['lot']}" for r in items.select(lot.alias("lot")).distinct().collect()]
 
 
-@lru_cache(maxsize=1)
-def _compiled(lot: str, window: int) -> ahocorasick.Automaton | None:
+@lru_cache(maxsize=KEPT_AUTOMATA)
+def _compiled(lot: str, window: int) -> ItemSearch:
     store, path = fs.FileSystem.from_uri(lot)
     items = dataset(path, format="parquet", filesystem=store).to_table(["item_id", "text"])
-    return automaton(list(zip(*items.to_pydict().values(), strict=True)), window)
+    return ItemSearch(list(zip(*items.to_pydict().values(), strict=True)), window)
 
 
-def _scanned(batches: Iterator[pa.RecordBatch], lots: list[str], window: int) -> Iterator[tuple[pa.RecordBatch, list[Hits]]]:
+def _groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in a row that together have at least so many bytes."""
+    group: list[pa.RecordBatch] = []
     for batch in batches:
-        found = [Hits(text.as_py()) for text in batch["text"]]
+        group.append(batch)
+        if sum(b.nbytes for b in group) >= least:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def _scanned(batches: Iterator[pa.RecordBatch], lots: list[str], window: int) -> Iterator[tuple[pa.RecordBatch, list[Hits]]]:
+    # Automata that a worker can't keep are compiled again for every group, not for every batch.
+    for group in _groups(batches, BYTES_AT_ONCE if len(lots) > KEPT_AUTOMATA else 0):
+        found = [[Hits(text.as_py()) for text in batch["text"]] for batch in group]
         for lot in lots:
-            if built := _compiled(lot, window):
-                for hits in found:
-                    hits.scan(built)
-        yield batch, found
+            search = _compiled(lot, window)
+            for hits in (h for own in found for h in own):
+                hits.scan(search)
+        lots = lots[::-1]  # the latest are still there
+        yield from zip(group, found, strict=True)
 
 
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
