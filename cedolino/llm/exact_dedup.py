@@ -8,7 +8,7 @@ share a digest are never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cedolino.llm.tables import documents
@@ -17,15 +17,18 @@ SALTS = 16
 TEXT, DIGEST = "coalesce(text, '')", "sha2(coalesce(text, ''), 256)"
 
 
+def _salted(docs: DataFrame, column: Column) -> DataFrame:
+    """Texts and their digests with ``column``; all copies within a task get one salt, so they leave it as one row."""
+    return docs.select(column, F.expr(TEXT).alias("text"), F.expr(DIGEST).alias("text_sha256"), (F.spark_partition_id() % SALTS).alias("salt"))
+
+
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """One row per distinct text: ``text_sha256``, ``keep_id`` and ``group_size``.
 
     ``keep_id`` is the largest ``doc_id`` that has the text.  Null text equals
     empty text, and a null ``doc_id`` is smaller than any other.
     """
-    # All copies within a task get one salt, so they leave it as one row.
-    salted = docs.select("doc_id", F.expr(TEXT).alias("text"), F.expr(DIGEST).alias("text_sha256"), (F.spark_partition_id() % SALTS).alias("salt"))
-    winners = salted.groupBy("text_sha256", "text", "salt").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    winners = _salted(docs, F.col("doc_id")).groupBy("text_sha256", "text", "salt").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("n"))
     return winners.groupBy("text_sha256", "text").agg(F.max("doc_id").alias("keep_id"), F.sum("n").alias("group_size")).drop("text")
 
 
@@ -43,11 +46,13 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, the one that ``mark_copies`` keeps, and all its columns."""
-    d, k = docs.withColumn("__sha256", F.expr(DIGEST)), distinct_texts(docs)
-    # Joined on the document too, copies of a frequent text don't meet in one task.
-    winners = d.join(k, (d["__sha256"] == k["text_sha256"]) & d["doc_id"].eqNullSafe(k["keep_id"]), "left_semi")
-    nth = F.row_number().over(Window.partitionBy("__sha256", "doc_id").orderBy("__sha256"))
-    return winners.withColumn("__nth", nth).where("__nth = 1").select(*(d[f"`{c}`"] for c in docs.columns))
+    # Rows travel with their texts through both steps, so nothing is joined afterwards.
+    others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text"), F.col("text").isNull().alias("__no_text"))
+    rows = _salted(docs, others.alias("row"))
+    for keys in (["text_sha256", "text", "salt"], ["text_sha256", "text"]):
+        rows = rows.groupBy(*keys).agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
+    text = F.when(~F.col("row.__no_text"), F.col("text")).alias("text")
+    return rows.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,5 +26,13 @@ def test_repeated_rows_and_null_ids_keep_one_row(spark):
     assert sorted(r["text"] or "" for r in rows(drop_copies(docs))) == ["", "x", "y"]
 
 
+def test_kept_rows_keep_all_their_columns(spark):
+    columns = "row string, text string, salt int, doc_id long, text_sha256 string"
+    docs = spark.createDataFrame([("a", "x", 1, 5, "p"), ("b", "x", 2, 9, None), ("c", None, 3, 4, "q"), ("d", "", None, 2, "r")], columns).repartition(3)
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [("b", "x", 2, 9, None), ("c", None, 3, 4, "q")]
+
+
 def test_empty_table(spark):
     assert rows(mark_copies(table(spark, []))) == [] == rows(drop_copies(table(spark, [])))
