@@ -27,10 +27,11 @@ KINDS = ["assign", "access", "hex", "model"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Strings that could be secrets: long enough, with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]{0,40}[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+# Strings that could be secrets: 8 characters or more, or 12 if all are letters, without
+# the signs that end a sentence.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=!@#$%^&*~.?-])(?![A-Za-z]{8,11}(?![A-Za-z0-9_+/=!@#$%^&*~-]))[A-Za-z0-9_+/=!@#$%^&*~.?-]{8,}(?<![.?])")
 
-SHOWN, AROUND = 40, 12  # characters of a candidate and of the text on either side that are seen
+SHOWN, AROUND = 40, 12  # characters of a piece of a candidate and of the text on either side that are seen
 SAMPLED_DOCS = 20_000  # documents that examples of other strings come from, about
 MAX_EXAMPLES = 3_000  # of each label
 MIN_RECALL = 0.98
@@ -46,15 +47,27 @@ def known_secrets(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Other strings that could be secrets."""
-    return [m.span() for m in CANDIDATE.finditer(text) if not any(m.start() < end and start < m.end() for start, end, _ in known)]
+def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Other strings that could be secrets, in order; ``known`` are ordered by start."""
+    i, reached = 0, 0
+    for m in CANDIDATE.finditer(text):
+        while i < len(known) and known[i][0] < m.end():
+            reached = max(reached, known[i][1])
+            i += 1
+        if reached <= m.start():
+            yield m.span()
+
+
+def views(text: str, start: int, end: int) -> Iterator[bytes]:
+    """What is seen of a candidate: pieces of it in a row, each with the text around it."""
+    for at in range(start, end, SHOWN):
+        yield view(text, at, min(end, at + SHOWN))
 
 
 def view(text: str, start: int, end: int) -> bytes:
-    """A candidate and what stands around it, one byte per character, in fixed places."""
+    """A piece of a candidate and what stands around it, one byte per character, in fixed places."""
     before = text[max(0, start - AROUND) : start].rjust(AROUND, "\0")
-    shown = text[start : min(end, start + SHOWN)].ljust(SHOWN, "\0")
+    shown = text[start:end].ljust(SHOWN, "\0")
     after = text[end : end + AROUND].ljust(AROUND, "\0")
     return (before + shown + after).encode("ascii", "replace")
 
@@ -83,7 +96,7 @@ class CharNetwork:
     def probabilities(self, views: np.ndarray) -> np.ndarray:
         found = [np.empty(0)]
         for lo in range(0, len(views), 512):
-            best, _ = self._features(views[lo : lo + 512])
+            best, _ = self._features(views[lo : lo + 512].astype(np.int64))
             found.append(1 / (1 + np.exp(-(np.maximum(best, 0) @ self.weights + self.offset))))
         return np.concatenate(found)
 
@@ -126,27 +139,29 @@ def training_examples(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for start, end, kind in known_secrets(text):
             if kind == 0:  # only the secret itself is looked at
                 start = ASSIGN.match(text, start).start(2)
-            yield view(text, start, end)
-            yield view("\0" * start + text[start:], start, end)
+            yield from views(text, start, end)
+            yield view("\0" * AROUND + text[start : start + SHOWN + AROUND], AROUND, AROUND + min(end - start, SHOWN))
 
     def others(text: str) -> Iterator[bytes]:
         known = known_secrets(text)
-        # Ordinary words, and strings with digits or signs in them that are no finding.
-        for start, end in candidates(text, known) + [m.span() for m in re.finditer(r"[^\s]{8,}", text[:2000])][:3]:
-            if not any(start < e and s < end for s, e, _ in known):
+        yield from (v for start, end in candidates(text, known) for v in views(text, start, end))
+        # Three ordinary words from all over the text too.
+        usual = [m.span() for m in re.finditer(r"\b[A-Za-z]{8,11}\b", text)]
+        for start, end in usual[:: len(usual) // 3 + 1]:
+            if not any(start < e and a < end for a, e, _ in known):
                 yield view(text, start, end)
 
-    def examples(docs: DataFrame, views: Callable[[str], Iterator[bytes]], label: int) -> DataFrame:
+    def examples(docs: DataFrame, shown: Callable[[str], Iterator[bytes]], label: int) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [v for text in batch["text"] for v in views(text.as_py() or "")]
+                found = [v for text in batch["text"] for v in shown(text.as_py() or "")]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array([label] * len(found), pa.int32())], ["view", "label"])
 
         return docs.select("text").mapInArrow(find, "view binary, label int").orderBy(F.xxhash64("view"), "view").limit(MAX_EXAMPLES)
 
     rows = examples(sample, others, 0).collect() + examples(docs, findings, 1).collect()
-    views = np.frombuffer(b"".join(r["view"] for r in rows), np.uint8).reshape(len(rows), SHOWN + 2 * AROUND)
-    return views.astype(np.int64), np.array([r["label"] for r in rows])
+    seen = np.frombuffer(b"".join(r["view"] for r in rows), np.uint8).reshape(len(rows), SHOWN + 2 * AROUND)
+    return seen.astype(np.int64), np.array([r["label"] for r in rows])
 
 
 def fit(docs: DataFrame, min_recall: float = MIN_RECALL, seed: int = 7) -> CharNetwork | None:
@@ -176,18 +191,18 @@ def find_secrets(docs: DataFrame, network: CharNetwork | None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            spans, places, views = [], [], []
+            spans, places, seen = [], [], bytearray()
             for row, text in enumerate(batch["text"]):
                 text = text.as_py() or ""
                 spans.append(known_secrets(text))
-                if network:
-                    for start, end in candidates(text, spans[-1]):
+                for start, end in candidates(text, spans[-1]) if network else ():
+                    for shown in views(text, start, end):
                         places.append((row, start, end))
-                        views.append(view(text, start, end))
-            if views:
-                seen = np.frombuffer(b"".join(views), np.uint8).reshape(len(views), -1).astype(np.int64)
-                for i in np.flatnonzero(network.probabilities(seen) >= network.threshold):
-                    row, start, end = places[i]
+                        seen += shown
+            if places:
+                likely = network.probabilities(np.frombuffer(seen, np.uint8).reshape(len(places), -1)) >= network.threshold
+                # A long candidate is one finding, whichever of its pieces gave it away.
+                for row, start, end in {places[i] for i in np.flatnonzero(likely)}:
                     spans[row].append((start, end, 3))
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in sorted(own, key=lambda s: (s[0], s[2]))] for own in spans]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, SECRETS)], ["doc_id", "secrets"])

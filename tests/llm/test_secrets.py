@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 
 from cedolino.llm import secrets
-from cedolino.llm.secrets import CharNetwork, document_secrets, find_secrets, fit, view
+from cedolino.llm.secrets import CharNetwork, candidates, document_secrets, find_secrets, fit, known_secrets, views
 from tests.llm.corpora import odd_texts, rows, sentence, table
 
 
@@ -56,18 +57,43 @@ def test_network_learns_from_rare_findings(spark, monkeypatch):
 
 def test_threshold_keeps_the_wanted_recall_when_secrets_look_like_words():
     rng = np.random.default_rng(2)
-    views, labels = rng.integers(97, 123, (2000, 64)), np.arange(2000) % 5 == 0
+    seen, labels = rng.integers(97, 123, (2000, 64)), np.arange(2000) % 5 == 0
     network = CharNetwork.new(rng)
-    network.calibrate(views, labels.astype(int), 0.98)
-    reached = network.probabilities(views) >= network.threshold
+    network.calibrate(seen, labels.astype(int), 0.98)
+    reached = network.probabilities(seen) >= network.threshold
     assert reached[labels].mean() >= 0.98 and network.precision == labels[reached].mean()
 
 
-def test_views_have_one_size():
-    assert {len(view("é" * 5 + "x" * n, 5, 5 + n)) for n in (1, 40, 90)} == {64}
+def test_views_show_whole_candidates_in_one_size():
+    for n in (1, 40, 90):
+        text = "é" * 5 + "".join(chr(97 + i % 26) for i in range(n)) + " end"
+        seen = list(views(text, 5, 5 + n))
+        assert {len(v) for v in seen} == {64} and b"".join(v[12:52] for v in seen).rstrip(b"\0").decode() == text[5 : 5 + n]
     assert len(CharNetwork.new(np.random.default_rng(0)).probabilities(np.empty((0, 64), np.int64))) == 0
 
 
+def test_every_kind_of_string_is_a_candidate():
+    strings = ["a" * 50 + "1b2", "QwErTyUiOpAsDf", "p@ss!w0rd#", "Tr0ub4dor&", "x9" * 4, "AbCd+/12=="]
+    assert [text[a:b] for text in ["密码a1b2c3d4e5是"] for a, b in candidates(text, [])] == ["a1b2c3d4e5"]
+    text = f"see {', '.join(strings)}. Ordinary words, (sentence) ends."
+    assert [text[a:b] for a, b in candidates(text, [])] == strings
+
+
+def test_candidates_leave_out_all_that_overlaps_known_secrets():
+    rng = random.Random(4)
+    text = " ".join(rng.choice(["token=" + "ab12" * 7, "f" * 30, "zz-98-yy-76", "AKIA" + "Z9" * 10 + "-x", "some"]) for _ in range(400))
+    known = known_secrets(text)
+    want = [(a, b) for a, b in candidates(text, []) if not any(a < e and s < b for s, e, _ in known)]
+    assert list(candidates(text, known)) == want and want
+
+
+def test_long_texts_full_of_secrets_take_seconds():
+    text = "password=a1b2c3d4 other-string-12345 and some more words here " * 80_000
+    began = time.monotonic()
+    assert sum(1 for _ in candidates(text, known_secrets(text))) == 80_000
+    assert time.monotonic() - began < 10
+
+
 def test_digest_of_known_forms(spark, sf0001):
     for row in rows(document_secrets(spark, sf0001)):
         base = ",".join(s for s in row["spans"].split(",") if s and not s.startswith("model"))
