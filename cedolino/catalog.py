@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cedolino.plans import accounting, analytics, closing, exports, issuing, redeeming, reports
+from cedolino.plans import accounting, analytics, closing, exports, issuing, reconciling, redeeming, reports, tills, updating, yearend
 from cedolino.streaming import ledger_streams, scan_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "refused_pages": exports.refused_pages,
     "export_coverage": exports.export_coverage,
     "close_period": closing.close_period,
+    "reconcile_exports": reconciling.reconcile_exports,
     # issuing
     "load_tariffs": issuing.load_tariffs,
     "load_roster": issuing.load_roster,
@@ -40,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "assign_accounts": issuing.assign_accounts,
     "issue_programme": issuing.issue_programme,
     "issue_programme_outputs": issuing.issue_programme_outputs,
+    "update_programme": updating.update_programme,
     # redeeming and audits
     "to_micro": redeeming.to_micro,
     "validate_requests": redeeming.validate_requests,
@@ -62,6 +64,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "account_balances": accounting.account_balances,
     "running_balance": accounting.running_balance,
     "settle_requests": accounting.settle_requests,
+    "close_tills": tills.close_tills,
+    "close_year": yearend.close_year,
     "funding_reconciliation": accounting.funding_reconciliation,
     "confirmation_status": accounting.confirmation_status,
     "batch_cutoff": accounting.batch_cutoff,

@@ -19,6 +19,8 @@ FUNDING_EXTRA = RESERVE + FEE_ALLOWANCE  # 110,000 added to each grant
 FLAT_FEE = 1_000
 # Note written on the transfers that fund students.
 FUNDING_NOTE = "Initial funding transfer"
+TOP_UP_NOTE = "Funding top-up"
+RETURN_NOTE = "Return of the voucher's balance"
 # Activation transfer sent to every approved bookshop.
 MERCHANT_ACTIVATION = 110_000
 # Largest fee a voucher policy accepts.
@@ -38,6 +40,9 @@ YEAR_START = "2026-09-01"
 YEAR_END = "2027-07-01"
 CORRECTIONS_CUTOFF = "2026-10-05 00:00:00"
 DORMANT_AS_OF = "2026-12-01"
+# Exported searches are compared with the ledger for these months (end exclusive).
+EXPORTS_START = "2026-09-01"
+EXPORTS_END = "2027-01-01"
 
 # A payment follows the scan behind it within this many seconds.
 TRACE_SECONDS = 600

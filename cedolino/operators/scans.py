@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cedolino.functions.money import to_micro
@@ -70,9 +70,12 @@ def with_entries(scans: DataFrame) -> DataFrame:
 def payment_requests(entries: DataFrame) -> DataFrame:
     """Payment requests from scans that decode and pass the entry checks."""
     ok = entries.where(F.col("d.error").isNull() & F.col("entry_reason").isNull())
-    return ok.select(
-        "scan_id",
-        "scanned_at",
+    return ok.select("scan_id", "scanned_at", *request_fields())
+
+
+def request_fields() -> list[Column]:
+    """The payment that a scan with its entries asks for."""
+    return [
         F.lit("pay").alias("tx_type"),
         F.col("d.address").alias("sender"),
         F.col("merchant").alias("receiver"),
@@ -81,7 +84,7 @@ def payment_requests(entries: DataFrame) -> DataFrame:
         F.concat(F.lit(NOTE_PREFIX), F.col("class_clean")).alias("note"),
         F.lit(None).cast("string").alias("close_to"),
         F.lit(None).cast("string").alias("rekey_to"),
-    )
+    ]
 
 
 def refused_scans(entries: DataFrame) -> DataFrame:

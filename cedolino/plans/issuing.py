@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cedolino import config
@@ -144,7 +144,7 @@ def entitlements(spark: SparkSession, tables: str, school_year: int = config.SCH
     return ops.entitlements(t.roster, t.tariffs, t.student_accounts, school_year)
 
 
-def council_address(t: Tables):
+def council_address(t: Tables) -> Column:
     """The council's address as a scalar (the smallest, should funding use several)."""
     return council(t.submissions).agg(F.min("address")).scalar()
 
@@ -207,8 +207,12 @@ def attach_merchants(spark: SparkSession, tables: str, school_year: int = config
 
 def with_merchants(entitled: DataFrame, t: Tables) -> DataFrame:
     """Policy parameters for the entitlements with status ``ok``."""
-    shops = merchant_addresses(t.merchants).agg(F.array_sort(F.collect_list("address"))).scalar()
-    return entitled.where(F.col("status") == "ok").select("address", shops.alias("receivers"), "cap")
+    return entitled.where(F.col("status") == "ok").select("address", approved_shops(t).alias("receivers"), "cap")
+
+
+def approved_shops(t: Tables) -> Column:
+    """The sorted addresses of all approved bookshops, as a scalar."""
+    return merchant_addresses(t.merchants).agg(F.array_sort(F.collect_list("address"))).scalar()
 
 
 def render_policies(spark: SparkSession, tables: str, school_year: int = config.SCHOOL_YEAR) -> DataFrame:

@@ -3,7 +3,7 @@ policies, vouchers and signed programs are audited."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cedolino import config
@@ -151,6 +151,12 @@ def terminal_error_rates(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def receipt(confirmed_round: str) -> Column:
+    """JSON receipt of a payment that landed in the round held by the named column."""
+    fields = ("sender", "receiver", "amount", "fee")
+    return F.to_json(F.struct(F.col(confirmed_round).alias("confirmed-round"), F.col("txn_id").alias("txn-id"), *fields))
+
+
 def confirmation_receipts(spark: SparkSession, tables: str) -> DataFrame:
     """JSON receipt per confirmed submission, and the round read back from it."""
     t = Tables(spark, tables)
@@ -160,17 +166,7 @@ def confirmation_receipts(spark: SparkSession, tables: str) -> DataFrame:
     )
     rounds = t.ledger.groupBy("txn_id").agg(F.min("round").alias("confirmed_round"))
     j = first.join(rounds, "txn_id")
-    receipt = F.to_json(
-        F.struct(
-            F.col("confirmed_round").alias("confirmed-round"),
-            F.col("txn_id").alias("txn-id"),
-            F.col("s.sender").alias("sender"),
-            F.col("s.receiver").alias("receiver"),
-            F.col("s.amount").alias("amount"),
-            F.col("s.fee").alias("fee"),
-        )
-    )
-    out = j.select("txn_id", "confirmed_round", receipt.alias("receipt"))
+    out = j.select("txn_id", "confirmed_round", "s.*").select("txn_id", "confirmed_round", receipt("confirmed_round").alias("receipt"))
     return out.withColumn(
         "round_from_receipt", F.get_json_object("receipt", "$['confirmed-round']").cast("bigint")
     )
