@@ -21,6 +21,7 @@ from cedolino.llm.tables import documents
 
 MIN_DICE = 0.8
 TEMPLATES = notices()
+BLOCK = 64  # starts or ends of stretches that are ruled out together
 FULL_TEXT = 500  # words; longer templates are only compared with documents that are long enough
 OTHER = "[^\\\\p{L}\\\\p{N}]"
 
@@ -37,6 +38,23 @@ def _pairs(text: str) -> str:
     return _let("ws", words, "transform(slice(ws, 2, size(ws)), (w, i) -> xxhash64(ws[i], w))")
 
 
+def _blocks(items: str) -> str:
+    """SQL that cuts an array into parts of at most ``BLOCK`` items."""
+    return f"if(size({items}) = 0, array(), transform(sequence(0, size({items}) - 1, {BLOCK}), i -> slice({items}, i + 1, {BLOCK})))"
+
+
+def _may_be_similar(min_dice: float) -> str:
+    """SQL that is false only if no stretch from a start in ``ks`` to an end in ``ms`` is similar.
+
+    Each of them shares at most what the longest one shares, and has at least the other pairs that
+    the shortest one has.  A few stretches are sooner compared than bounded.
+    """
+    longest = "slice(pairs, at[ks[0]] + 1, greatest(at[ms[size(ms) - 1]] - at[ks[0]] + 1, 0))"
+    shortest = "slice(pairs, at[ks[size(ks) - 1]] + 1, greatest(at[ms[0]] - at[ks[size(ks) - 1]] + 1, 0))"
+    bound = f"2 * shared / (shared + size(array_except({shortest}, template)) + size(template)) >= {min_dice}"
+    return f"(size(ks) * size(ms) <= 4 or {_let('shared', f'size(array_intersect({longest}, template))', bound)})"
+
+
 def _known(docs: DataFrame, templates: dict[str, list[str]], least: float) -> DataFrame:
     """Templates with their pairs, how many of them a notice has at least, and ``rare``.
 
@@ -73,11 +91,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     similar = "size(pairs) >= need and (size(rare) = 0 or arrays_overlap(hits, rare)) and size(array_intersect(template, pairs)) >= need"
     both = own.join(F.broadcast(known), F.expr(similar)).drop("hits", "rare")
 
-    # Places of shared pairs; from each start of a run of them, the ends of runs not too far on.
+    # Places of shared pairs; from the starts of runs of them, the ends of runs not too far on.
+    # A full text may have thousands of both, so they are first compared in blocks.
     at = "filter(transform(pairs, (p, i) -> if(array_contains(template, p), i, -1)), i -> i >= 0)"
     starts = "filter(sequence(0, size(at) - need), k -> (k = 0 or at[greatest(k - 1, 0)] < at[k] - 1) and at[k + need - 1] - at[k] < most)"
-    ends = "filter(sequence(k + need - 1, least(size(at), k + most) - 1), m -> (m = size(at) - 1 or at[least(m + 1, size(at) - 1)] > at[m] + 1) and at[m] - at[k] < most)"
-    stretches = f"flatten(transform({starts}, k -> transform({ends}, m -> struct(at[k] as start, at[m] as stop))))"
+    ends = "filter(sequence(ks[0] + need - 1, least(size(at), ks[size(ks) - 1] + most) - 1), m -> m = size(at) - 1 or at[least(m + 1, size(at) - 1)] > at[m] + 1)"
+    between = "filter(ms, m -> m >= k + need - 1 and at[m] - at[k] < most)"
+    each = f"flatten(transform(ks, k -> transform({between}, m -> struct(at[k] as start, at[m] as stop))))"
+    blocks = f"flatten(transform(filter({_blocks('es')}, ms -> {_may_be_similar(min_dice)}), ms -> {each}))"
+    stretches = f"flatten(transform({_let('ss', starts, _blocks('ss'))}, ks -> {_let('es', ends, blocks)}))"
     measured = "struct(s.start, s.stop, size(own) as n, size(array_intersect(template, own)) as shared)"
     measured = _let("own", "array_distinct(slice(pairs, s.start + 1, s.stop - s.start + 1))", measured)
     similar = f"filter(transform({_let('at', at, stretches)}, s -> {measured}), s -> 2 * s.shared / (s.n + size(template)) >= {min_dice})"

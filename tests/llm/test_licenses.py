@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from cedolino.llm import licenses as module
 from cedolino.llm.license_notices import APACHE, APACHE_REST, BSD_CONDITIONS, BSD_NAMES, BSD_REST, MIT_REST, PERMISSION, REDISTRIBUTION
 from cedolino.llm.licenses import TEMPLATES, document_licenses, find_licenses
 from cedolino.llm.tables import documents
@@ -78,5 +79,21 @@ def test_full_texts(spark, name):
     assert licenses(spark, [f"before it\n{text}\nafter it"]) == [[name]]
 
 
+def test_a_full_text_several_times_in_one_document(spark):
+    text = max(TEMPLATES["LGPL-2.1"], key=len)
+    assert licenses(spark, ["\n\nnext file\n\n".join([text] * 3)]) == [["LGPL-2.1"] * 3]
+
+
+def test_blocks_leave_out_no_similar_stretch(spark, monkeypatch):
+    """Changed words make many runs; blocks of one item rule nothing out."""
+    words = (PERMISSION + MIT_REST).split()
+    texts = [" ".join("other" if i % every == 0 else w for i, w in enumerate(words)) for every in (7, 9, 12, 20)]
+    found = []
+    for block in (1, 3, 64):
+        monkeypatch.setattr(module, "BLOCK", block)
+        found.append(sorted(rows(find_licenses(table(spark, texts))), key=str))
+    assert found[0] == found[1] == found[2] and {r["license"] for r in found[0]} == {"MIT"}
+
+
 def test_empty_table(spark):
     assert rows(find_licenses(table(spark, []))) == []
