@@ -79,7 +79,9 @@ def forged_vouchers(spark: SparkSession, tables: str) -> DataFrame:
     """
     t = Tables(spark, tables)
     issued = t.student_accounts.where(F.col("address").isNotNull()).select("address").distinct()
-    scans = with_decoded_payload(scan_ops.distinct_scans(t.scans)).where(F.col("d.error").isNull()).select("d.address", "merchant", "scanned_at", "review_label")
+    # Copies are dropped after decoding: a filter right above it would be pushed below and decode each payload many times.
+    decoded = with_decoded_payload(t.scans).select("scan_id", "d.address", "d.error", "merchant", "scanned_at", "review_label")
+    scans = scan_ops.distinct_scans(decoded).where(F.col("error").isNull())
     # First by shop: a voucher shown very often is counted in parts, and its shops are few.
     by_shop = scans.groupBy("address", "merchant").agg(
         F.count(F.lit(1)).alias("scans"),
