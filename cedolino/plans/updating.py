@@ -10,8 +10,9 @@ from cedolino.functions.policy_text import policy_path, render_policy
 from cedolino.operators.numbering import number_rows
 from cedolino.operators.vouchers import valid_policies
 from cedolino.plans.accounting import received_from_council, write_resume_run
-from cedolino.plans.issuing import approved_shops, council_address, entitlements
+from cedolino.plans.issuing import council_address, entitlements, with_approved_shops
 from cedolino.session import run_dir
+from cedolino.sources.sinks import write_texts
 from cedolino.sources.tables import Tables
 
 
@@ -54,9 +55,9 @@ def update_programme(
     found.write.mode("overwrite").parquet(f"{out}/changes")
     changes = spark.read.schema(found.schema).parquet(f"{out}/changes")
 
-    renewed = changes.where(F.col("action").isin("issue", "replace")).select("address", approved_shops(t).alias("receivers"), "cap")
+    renewed = with_approved_shops(changes.where(F.col("action").isin("issue", "replace")), t)
     texts = renewed.select("address", render_policy(F.col("address"), F.col("receivers"), F.col("cap")).alias("body"), policy_path(F.col("address")).alias("path"))
-    texts.write.mode("overwrite").parquet(f"{out}/policies")
+    write_texts(texts, f"{out}/policies")
     changes.where(F.col("action") == "withdraw").select("address").write.mode("overwrite").parquet(f"{out}/withdrawn")
 
     if batch_id is None:
