@@ -62,6 +62,12 @@ def test_top_merchants_cover_every_heavy_hitter(spark, folder):
             assert (r.month, r.receiver) not in got
 
 
+def test_rendered_policies_are_stored_in_one_table(spark, sf0001):
+    files = issuing.render_policies(spark, sf0001).inputFiles()
+    assert files and len({f.rsplit("/", 1)[0] for f in files}) == 1
+    assert not any(f.startswith(f"file://{sf0001}") for f in files)
+
+
 def test_rendered_policies_read_back_exactly(spark, folder):
     params = issuing.attach_merchants(spark, folder)
     rendered = issuing.render_policies(spark, folder)
