@@ -5,7 +5,8 @@ some bucket has the same content in both.  Bucket hashes are dealt packed, by lo
 documents with an equal bucket.  These are dealt
 into tasks, and each task searches its documents' inverted lists (DivideSkip): the
 short lists of a document's n-grams are merged to find candidates, and the long ones
-are only probed for those, by binary search.  A candidate that is in the document's
+are only probed for those, by binary search.  Before their texts move, documents are
+compared by sketches of a tenth of the size, which prove most of them unlike.  A candidate that is in the document's
 group already need not be compared, so a large group of near copies costs little.
 """
 
@@ -35,7 +36,7 @@ KEY = ["coalesce(doc_id, -9223372036854775808) as doc", "xxhash64(text) as versi
 
 MAX_BROADCAST = 1_000_000  # sets, 24 bytes each; more are joined by a shuffle
 PACKED = pa.schema([("lot", pa.int64()), ("sets", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
-SETS = pa.schema([*((c, pa.int64()) for c in ("doc", "version", "set", "size")), *PACKED])
+SETS = pa.schema([*((c, pa.int64()) for c in ("doc", "version", "set", "size")), ("sketch", pa.binary()), *PACKED])
 
 
 def ngram_set(text: str | None, n: int = N) -> np.ndarray:
@@ -79,6 +80,38 @@ def bucket_hashes(ngrams: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(found)
 
 
+def sketch(ngrams: np.ndarray) -> bytes:
+    """Whether an even or odd number of n-grams falls on each of some 2 to 4 bits for every n-gram.
+
+    Two sets differ in at least as many n-grams as their sketches do in bits.  Half a
+    sketch XORed with the other half is the sketch of half the size.
+    """
+    bits = 1 << max(6, (2 * len(ngrams) - 1).bit_length())
+    at = (mixed(ngrams) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def maybe_similar(sizes: np.ndarray, sketches: list[bytes], percent: int = PERCENT) -> np.ndarray:
+    """Which sets have another one that their sketches do not prove too different to be similar."""
+    found, words = np.zeros(len(sizes), bool), np.array([len(s) // 8 for s in sketches])
+    order = np.argsort(sizes, kind="stable")
+    for width in np.unique(words):
+        largest = sizes[words == width].max() * 100 // percent
+        rows = order[(words[order] >= width) & (sizes[order] <= largest)]
+        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width)) for i in rows])
+        size = sizes[rows]
+        for lo in range(0, int((words[rows] == width).sum()), 16):
+            # Each set meets those after it, which are no smaller, up to the largest that may be similar.
+            hi = min(lo + 16, len(rows))
+            end = np.searchsorted(size, size[hi - 1] * 100 // percent, "right")
+            differ = np.bitwise_count(folded[lo:hi, None] ^ folded[None, lo:end]).sum(axis=2, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (size[lo:hi, None] + size[None, lo:end])
+            near[np.arange(hi - lo), np.arange(hi - lo)] = False
+            found[rows[lo:hi]] |= near.any(axis=1)
+            found[rows[lo:end]] |= near.any(axis=0)
+    return found
+
+
 @cache
 def _bucket_count(size: int, percent: int) -> tuple[int, int]:
     """How many buckets sets of a class need, and how many may be empty before those count too.
@@ -203,25 +236,35 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
             found = [ngram_set(t.as_py(), n) for t in batch["text"]]
             ids = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "doc": batch["doc"], "version": batch["version"], "set": ids, "size": pa.array([len(s) for s in found], pa.int64()), **dict.fromkeys(PACKED.names, pa.nulls(len(ids))),
+                "doc": batch["doc"], "version": batch["version"], "set": ids, "size": pa.array([len(s) for s in found], pa.int64()),
+                "sketch": pa.array([sketch(s) for s in found], pa.binary()), **dict.fromkeys(PACKED.names, pa.nulls(len(ids))),
             }, SETS)
             distinct = dict(zip(ids.tolist(), found, strict=True))
             yield from pack_buckets(distinct, percent, lots)
 
     keyed = docs.selectExpr(*KEY, "text")
-    stored_sets = stored(keyed.mapInArrow(sets, "doc long, version long, set long, size long, lot long, sets binary, counts binary, hashes binary"), "ngram-sets")
+    stored_sets = stored(keyed.mapInArrow(sets, "doc long, version long, set long, size long, sketch binary, lot long, sets binary, counts binary, hashes binary"), "ngram-sets")
     rows = stored_sets.where("doc is not null").select("doc", "version", "set", "size")
     # Documents with the same set are one from here on, under the first of them.
     firsts = rows.where("size > 0").groupBy("set", "size").agg(F.min(F.struct("doc", "version")).alias("first"))
 
     packed = stored_sets.where("doc is null").select(*PACKED.names)
     members = stored(packed.groupBy("lot").applyInArrow(shared_buckets, "key long, set long").distinct(), "members")
-    wanted = stored(members.select("set").distinct().join(firsts, "set").selectExpr("set", "first.doc", "first.version"), "wanted")
+    sizes = firsts.selectExpr("set", "size * 8 as weight")
+    candidates = stored(members.join(sizes, "set").withColumnRenamed("set", "member"), "candidates")
+    dealt = deal(candidates, SHARD_BYTES).selectExpr("task", "member as set").distinct()
+
+    def compare(table: pa.Table) -> pa.Table:
+        near = maybe_similar(table["size"].to_numpy(), table["sketch"].to_pylist(), percent)
+        return table.select(["task", "set", "doc", "version"]).filter(pa.array(near))
+
+    sketches = stored_sets.where("doc is not null").select("doc", "version", "set", "size", "sketch")
+    sketches = sketches.groupBy("set", "size").agg(F.min(F.struct("doc", "version", "sketch")).alias("first")).select("set", "size", "first.*")
+    near = stored(dealt.join(sketches, "set").groupBy("task").applyInArrow(compare, "task long, set long, doc long, version long"), "near")
+    wanted = stored(near.select("set", "doc", "version").distinct(), "wanted")
     if wanted.count() <= MAX_BROADCAST:  # then no other text has to move
         wanted = F.broadcast(wanted)
     texts = keyed.join(wanted, ["doc", "version"]).select("set", "doc", "text")
-    sizes = firsts.selectExpr("set", "size * 8 as weight")
-    candidates = stored(members.join(sizes, "set").withColumnRenamed("set", "member"), "candidates")
 
     def search(table: pa.Table) -> pa.Table:
         own = {row["member"]: row for row in table.to_pylist()}
@@ -231,8 +274,7 @@ def similar_groups(docs: DataFrame, n: int = N, percent: int = PERCENT) -> DataF
         return pa.table([pa.array(i, pa.int64()) for i in ids], ["a", "b"])
 
     # Only now do the texts join their sets, once for each task; they take less room than their n-grams.
-    dealt = deal(candidates, SHARD_BYTES).selectExpr("task", "member as set").distinct().join(texts, "set")
-    links = dealt.selectExpr("task", "set as member", "doc", "text").groupBy("task").applyInArrow(search, "a long, b long")
+    links = near.select("task", "set").join(texts, "set").selectExpr("task", "set as member", "doc", "text").groupBy("task").applyInArrow(search, "a long, b long")
     grouped = rows.join(firsts.selectExpr("set", "size", "first.doc as node"), ["set", "size"], "left").join(components(links), "node", "left")
     component = F.coalesce("component", "node", "doc")
     nothing = F.lit(-(2**63))

@@ -94,3 +94,19 @@ def test_more_buckets_than_differences():
 def test_sets_of_distant_sizes_have_an_equal_bucket():
     whole = np.random.default_rng(3).integers(0, 2**64, 130, np.uint64)
     assert len(np.intersect1d(ngram_join.bucket_hashes(whole, 50), ngram_join.bucket_hashes(whole[:100], 50)))
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_rule_out_unlike_sets_and_no_similar_one(percent):
+    rng = np.random.default_rng(percent)
+    draw = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    sets, similar = [], []
+    for size in [1, 9, 40, 63, 65, 500, 513, 3000] * 3:
+        common, spare = draw(size), size * (100 - percent) // percent
+        sets += [np.sort(common), np.sort(np.append(common, draw(spare)))]  # as different as similar sets may be
+        sets.append(np.sort(np.append(common[: size // 4], draw(size))))  # a quarter is quoted
+        similar += [True, True, False]
+    found = ngram_join.maybe_similar(np.array([len(s) for s in sets]), [ngram_join.sketch(s) for s in sets], percent)
+    assert found[similar].all()
+    large = np.array([len(s) > 400 for s in sets]) & ~np.array(similar)
+    assert large.any() and not found[large].any()
